@@ -101,16 +101,24 @@ def select_value_and_unit(tagged: DataFrame) -> DataFrame:
     Harmonized sets use the harmonized value when within the inclusive bounds
     (else NULL) with the canonical unit; other sets use the raw value and unit.
     """
-    harmonized = F.col("harmonized_flag") == 1
-    h = F.col("harmonized_value_as_number")
-    in_bounds = h.between(F.col("lower_bound"), F.col("upper_bound"))
     return tagged.where(F.col("is_qual") == 0).select(
         "measurement_id", "person_id", "date", "indicator_prefix",
-        F.when(harmonized, F.when(in_bounds, h)).otherwise(F.col("value_as_number")).alias("value"),
-        F.when(harmonized, F.col("harmonized_unit")).otherwise(F.col("unit_concept_name")).alias("unit"),
+        usable_value().alias("value"), usable_unit().alias("unit"),
     )
 
 
+def usable_value():
+    """Harmonized value within bounds (harmonized sets) or the raw value (other sets)."""
+    h = F.col("harmonized_value_as_number")
+    in_bounds = h.between(F.col("lower_bound"), F.col("upper_bound"))
+    return F.when(F.col("harmonized_flag") == 1, F.when(in_bounds, h)).otherwise(F.col("value_as_number"))
+
+
+def usable_unit():
+    """Canonical unit (harmonized sets) or the raw unit (other sets)."""
+    return F.when(F.col("harmonized_flag") == 1, F.col("harmonized_unit")).otherwise(F.col("unit_concept_name"))
+
+
 def _top(cond=None):
     """Greatest value with its unit; ties take the greatest unit, NULLs lowest."""
     pair = F.struct(F.col("value").alias("value"), F.col("unit").alias("unit"))
