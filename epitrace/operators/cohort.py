@@ -247,6 +247,12 @@ def with_demographics(base: DataFrame, config: StudyConfig) -> DataFrame:
     )
 
 
+def assemble_cohort(people: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Cohort rows with demographics plus their visit metrics, as the 23 cohort columns."""
+    metrics = visit_metrics(visit_offsets(encounters, people))
+    return people.join(metrics, "person_id", "left").select(*COHORT_COLUMNS)
+
+
 def cohort(index: DataFrame, persons: DataFrame, locations: DataFrame, manifest_latest: DataFrame,
            encounters: DataFrame, config: StudyConfig) -> DataFrame:
     """The 23-column cohort table: one row per confirmed patient.
@@ -255,5 +261,4 @@ def cohort(index: DataFrame, persons: DataFrame, locations: DataFrame, manifest_
     is :func:`distinct_encounters` of the plausible visits.
     """
     people = with_demographics(cohort_base(index, persons, locations, manifest_latest), config)
-    metrics = visit_metrics(visit_offsets(encounters, people))
-    return people.join(metrics, "person_id", "left").select(*COHORT_COLUMNS)
+    return assemble_cohort(people, encounters)

@@ -174,6 +174,20 @@ def person_rollups(facts: DataFrame, columns: list[PhaseColumn]) -> DataFrame:
     )
 
 
+def units_seen(facts: DataFrame, prefixes: list[str]) -> DataFrame:
+    """Sorted distinct non-NULL values of each ``<prefix>_unit`` column of the day facts."""
+    if not prefixes:
+        return facts.sparkSession.createDataFrame([], "indicator_prefix string, units array<string>")
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(p).alias("indicator_prefix"), F.col(f"{p}_unit").alias("unit")) for p in prefixes
+    ]))
+    return (
+        facts.select(pairs.alias("_u")).select("_u.*")
+        .where(F.col("unit").isNotNull()).distinct()
+        .groupBy("indicator_prefix").agg(F.sort_array(F.collect_list("unit")).alias("units"))
+    )
+
+
 def fill_ints(df: DataFrame, keep: set[str] = frozenset()) -> DataFrame:
     """NULL becomes 0 in every int column not in ``keep``; other types keep NULL."""
     return df.select(*[

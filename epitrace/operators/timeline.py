@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from epitrace.config import StudyConfig
 from epitrace.functions.dates import plausible_event_date
 from epitrace.operators.cohort import INDEX_COLUMNS, INDEX_DATE
+from epitrace.operators import labs as L
 from epitrace.operators.concepts import RegistryLayout
 from epitrace.sources.schemas import EPISODE_DATES
 
@@ -60,33 +61,103 @@ def fact_columns(layout: RegistryLayout) -> list[tuple[str, str]]:
     return out
 
 
-def _project(df: DataFrame, columns: list[tuple[str, str]], given: dict[str, Column]) -> DataFrame:
-    return df.select(
-        "person_id", "date",
-        *[(given[name] if name in given else F.lit(None)).cast(dtype).alias(name) for name, dtype in columns],
+def lab_day_rows(tagged: DataFrame, codes: DataFrame, layout: RegistryLayout) -> DataFrame:
+    """Tagged lab rows shaped as partial day rows.
+
+    A qualitative test row gives ``<P>_Pos``/``<P>_Neg`` (its own prefix's
+    result, 0 for the other prefixes); a quantitative row gives the pair
+    (usable value, unit) in ``_q<i>`` for its prefix. The day's maximum of the
+    pairs is the daily top value with its unit.
+    """
+    quali, quant = layout.qualitative_prefixes, layout.quantitative_prefixes
+    prefix = F.col("indicator_prefix")
+    labs = tagged.join(F.broadcast(codes), "value_as_concept_id", "left")
+    is_test = ((F.col("is_qual") == 1) & prefix.isin(quali)) if quali else F.lit(False)
+    is_value = ((F.col("is_qual") == 0) & prefix.isin(quant)) if quant else F.lit(False)
+    cols = []
+    for p in quali:
+        cols.append(F.when(is_test, F.when(prefix == p, F.coalesce("_pos", F.lit(0))).otherwise(0))
+                    .cast("int").alias(f"{p}_Pos"))
+        cols.append(F.when(is_test, F.when(prefix == p, F.coalesce("_neg", F.lit(0))).otherwise(0))
+                    .cast("int").alias(f"{p}_Neg"))
+    pair = F.struct(L.usable_value().alias("value"), L.usable_unit().alias("unit"))
+    cols += [F.when(is_value & (prefix == p), pair).alias(f"_q{i}") for i, p in enumerate(quant)]
+    return labs.where(is_test | is_value).select("person_id", "date", F.lit(1).alias("_is_day"), *cols)
+
+
+def source_day_rows(visits: DataFrame, domain_facts: DataFrame, lab_rows: DataFrame, deaths: DataFrame,
+                    layout: RegistryLayout, stay_markers: bool = False) -> DataFrame:
+    """Rows of every source as partial (person, day) rows, in one union.
+
+    Visit days, domain flags (column ``indicator_prefix`` gets ``flag``, whatever
+    the domain), lab rows and plausible deaths. With ``stay_markers`` each
+    hospital stay with both ends known also gives a row on its first day
+    carrying its end (``_stay_end``) that is not itself a day (``_is_day`` 0).
+    """
+    domain = layout.domain_prefixes
+    if stay_markers:
+        both_known = F.col("macrovisit_start_date").isNotNull() & F.col("macrovisit_end_date").isNotNull()
+        visit_rows = visits.select(
+            "person_id",
+            F.explode(F.array(
+                F.struct(F.col("visit_start_date").alias("date"), F.lit(None).cast("date").alias("_stay_end"),
+                         F.lit(1).alias("_is_day")),
+                F.when(both_known, F.struct(F.col("macrovisit_start_date").alias("date"),
+                                            F.col("macrovisit_end_date").alias("_stay_end"),
+                                            F.lit(0).alias("_is_day"))),
+            )).alias("_r"),
+        ).where(F.col("_r").isNotNull()).select("person_id", "_r.*")
+    else:
+        visit_rows = visits.select("person_id", F.col("visit_start_date").alias("date"), F.lit(1).alias("_is_day"))
+    prefix = F.col("indicator_prefix")
+    domain_rows = (
+        domain_facts.where(prefix.isin(domain) if domain else F.lit(False))
+        .select("person_id", "date", F.lit(1).alias("_is_day"),
+                *[F.when(prefix == p, F.col("flag")).alias(p) for p in domain])
     )
+    death_rows = deaths.select("person_id", "date", F.col(DEATH), F.lit(1).alias("_is_day"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [visit_rows, domain_rows, lab_rows, death_rows])
 
 
-def merge_domains(visits: DataFrame, domain_facts: DataFrame, qualitative: DataFrame,
-                  quantitative: DataFrame, deaths: DataFrame, layout: RegistryLayout) -> DataFrame:
-    """One row per (person_id, date) over visit days, domain flags, both lab tables and deaths.
+def collapse_days(rows: DataFrame) -> DataFrame:
+    """The per-(person, day) maximum of every column; NULL dates form one group per person."""
+    return rows.groupBy("person_id", "date").agg(
+        *[F.max(c).alias(c) for c in rows.columns if c not in ("person_id", "date")]
+    )
+
+
+def days_from_state(state: DataFrame, layout: RegistryLayout) -> DataFrame:
+    """Merged day rows from collapsed partial rows.
+
+    Unpacks each lab's top (value, unit), computes the day's best BMI, its
+    rounded value and obesity, and merges obesity with the condition flag of
+    the same name.
+    """
+    config = layout.config
+    days = state.where(F.col("_is_day") == 1)
+    for i, p in enumerate(layout.quantitative_prefixes):
+        days = days.withColumn(p, F.col(f"_q{i}.value")).withColumn(f"{p}_unit", F.col(f"_q{i}.unit"))
+    lower, upper = layout.bmi_bounds()
+    days = days.withColumn("BMI_rounded", L.rounded_bmi(L.best_bmi(days, config), lower, upper).cast("double"))
+    lab_obesity = L.obesity(F.col("BMI_rounded"), config.obesity_bmi)
+    obesity = F.greatest(F.col("OBESITY"), lab_obesity) if "OBESITY" in days.columns else lab_obesity
+    days = days.withColumn("OBESITY", obesity)
+    return days.select("person_id", "date", *[
+        (F.col(name) if name in days.columns else F.lit(None)).cast(dtype).alias(name)
+        for name, dtype in fact_columns(layout)
+    ])
+
+
+def merge_domains(visits: DataFrame, domain_facts: DataFrame, lab_rows: DataFrame,
+                  deaths: DataFrame, layout: RegistryLayout) -> DataFrame:
+    """One row per (person_id, date) over visit days, domain flags, labs and deaths.
 
     Each column is the greatest value any source gives it that day (strings by
-    code point), NULL when none; NULL dates form one group per person.
+    code point), NULL when none; NULL dates form one group per person. All
+    sources go through one aggregate, so the merge costs one shuffle.
     """
-    columns = fact_columns(layout)
-    domain = layout.domain_prefixes
-    prefix = F.col("indicator_prefix")
-    sources = [
-        _project(visits.select("person_id", F.col("visit_start_date").alias("date")), columns, {}),
-        _project(domain_facts.where(prefix.isin(domain)) if domain else domain_facts.limit(0), columns,
-                 {p: F.when(prefix == p, F.col("flag")) for p in domain}),
-        _project(qualitative, columns, {c: F.col(c) for c in qualitative.columns[2:]}),
-        _project(quantitative, columns, {c: F.col(c) for c in quantitative.columns[2:]}),
-        _project(deaths, columns, {DEATH: F.col(DEATH)}),
-    ]
-    merged = reduce(DataFrame.unionByName, sources)
-    return merged.groupBy("person_id", "date").agg(*[F.max(name).alias(name) for name, _ in columns])
+    return days_from_state(collapse_days(source_day_rows(visits, domain_facts, lab_rows, deaths, layout)), layout)
 
 
 def unique_episodes(episodes: DataFrame) -> DataFrame:

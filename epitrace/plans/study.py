@@ -19,18 +19,31 @@ from epitrace.operators import concepts as K
 from epitrace.operators import labs as L
 from epitrace.operators import summary as S
 from epitrace.operators import timeline as T
+from epitrace.sources.sinks import materialize
 from epitrace.sources.tables import Tables
 
 
 class Study:
     def __init__(self, spark: SparkSession, root: str, config: StudyConfig | None = None,
-                 tables: Tables | None = None, stored: dict[str, DataFrame] | None = None):
+                 tables: Tables | None = None, stored: dict[str, DataFrame] | None = None,
+                 reuse: bool = True):
         self.spark = spark
         self.root = root
         self.config = config or StudyConfig()
         self.tables = tables or Tables(spark, root)
         # Node results read back from storage replace the lazily built ones.
         self.stored = dict(stored or {})
+        # Compute results used by several later nodes once (see ``_reused``).
+        self.reuse = reuse
+
+    def _reused(self, df: DataFrame) -> DataFrame:
+        """``df`` computed once for all its later uses, when reuse is on.
+
+        Later nodes use the registry, the cohort and the day facts several
+        times, each with different columns pruned; as one lazy plan Spark would
+        recompute each use. Materializing them keeps every later plan short.
+        """
+        return materialize(df) if self.reuse else df
 
     def t(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -45,8 +58,8 @@ class Study:
     def registry_with_position(self) -> DataFrame:
         if "registry" in self.stored:
             return self.stored["registry"]
-        return K.concept_registry(self.sheets, self.t("concept_set_members"), self.t("canonical_units"),
-                                  self.config, keep_position=True)
+        return self._reused(K.concept_registry(self.sheets, self.t("concept_set_members"),
+                                               self.t("canonical_units"), self.config, keep_position=True))
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -94,7 +107,7 @@ class Study:
 
     @cached_property
     def cohort_base(self) -> DataFrame:
-        return C.cohort_base(self.index, self.persons, self.t("locations"), self.manifest_latest)
+        return self._reused(C.cohort_base(self.index, self.persons, self.t("locations"), self.manifest_latest))
 
     @cached_property
     def cohort_people(self) -> DataFrame:
@@ -105,8 +118,7 @@ class Study:
     def cohort(self) -> DataFrame:
         if "cohort" in self.stored:
             return self.stored["cohort"]
-        return C.cohort(self.index, self.persons, self.t("locations"), self.manifest_latest,
-                        self.encounters, self.config)
+        return self._reused(C.assemble_cohort(self.cohort_people, self.encounters))
 
     @cached_property
     def cohort_ids(self) -> DataFrame:
@@ -164,10 +176,26 @@ class Study:
     def plausible_deaths(self) -> DataFrame:
         return T.plausible_deaths(self.t("deaths"), self.config)
 
+    @cached_property
+    def lab_codes(self) -> DataFrame:
+        return L.result_codes(self.lab_concept_map, self.config)
+
+    def lab_day_rows(self, persons: DataFrame | None) -> DataFrame:
+        tagged = L.tag_measurements(self.t("measurement"), self.lab_concept_map, self.unit_names, persons)
+        return T.lab_day_rows(tagged, self.lab_codes, self.layout)
+
     @cached_property
     def merged_days(self) -> DataFrame:
-        return T.merge_domains(self.t("visits"), self.t("domain_facts"), self.qualitative_facts,
-                               self.quantitative_facts, self.plausible_deaths, self.layout)
+        """Merged day rows with labs of cohort patients only."""
+        return T.merge_domains(self.t("visits"), self.t("domain_facts"), self.lab_day_rows(self.cohort_ids),
+                               self.plausible_deaths, self.layout)
+
+    @cached_property
+    def timeline_days(self) -> DataFrame:
+        """Merged day rows over all persons' labs; anchoring keeps cohort patients only,
+        so the lab rows need no join with the cohort before the merge."""
+        return T.merge_domains(self.t("visits"), self.t("domain_facts"), self.lab_day_rows(None),
+                               self.plausible_deaths, self.layout)
 
     @cached_property
     def episodes(self) -> DataFrame:
@@ -179,7 +207,7 @@ class Study:
 
     @cached_property
     def anchored(self) -> DataFrame:
-        return T.anchor_timeline(self.cohort_dates, self.merged_days, self.episodes)
+        return T.anchor_timeline(self.cohort_dates, self.timeline_days, self.episodes)
 
     @cached_property
     def stays(self) -> DataFrame:
@@ -205,20 +233,27 @@ class Study:
     def phase_columns(self) -> list[S.PhaseColumn]:
         return S.phase_columns(self.layout, self.fact_column_names)
 
+    @cached_property
+    def summary_facts(self) -> DataFrame:
+        """Day facts as the summary reads them: several aggregates and a subquery."""
+        if "day_facts" in self.stored:
+            return self.stored["day_facts"]
+        return self._reused(self.day_facts)
+
     @cached_property
     def unit_map(self):
-        """Lab prefix -> sorted distinct units, as one scalar subquery."""
-        catalog = self.unit_catalog
+        """Lab prefix -> sorted distinct units seen on the timeline, as one scalar subquery."""
+        catalog = S.units_seen(self.summary_facts, self.layout.quantitative_prefixes)
         return catalog.select(
             F.map_from_entries(F.collect_list(F.struct("indicator_prefix", "units")))
         ).scalar()
 
     @cached_property
     def patient_summary(self) -> DataFrame:
-        return S.patient_summary(self.cohort, self.day_facts, self.episodes, self.t("deaths"),
+        return S.patient_summary(self.cohort, self.summary_facts, self.episodes, self.t("deaths"),
                                  self.phase_columns, self.unit_map, self.layout.quantitative_prefixes,
                                  self.config)
 
     @cached_property
     def death_indicators(self) -> DataFrame:
-        return S.death_indicators(self.cohort_ids, self.t("deaths"), self.day_facts)
+        return S.death_indicators(self.cohort_ids, self.t("deaths"), self.summary_facts)

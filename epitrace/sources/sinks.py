@@ -48,3 +48,22 @@ def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the stored table, cutting the lineage."""
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def materialize(df: DataFrame, durable: bool = False) -> DataFrame:
+    """Compute ``df`` once for all its uses in later plans.
+
+    By default the result is persisted (memory, spilling to disk): every
+    branch of a later plan reads the same cached blocks, and blocks lost with
+    an executor are recomputed from lineage. With ``durable`` the lineage is
+    cut by checkpointing into the cluster's checkpoint folder instead.
+    """
+    if durable:
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
