@@ -135,16 +135,20 @@ def days_from_state(state: DataFrame, layout: RegistryLayout) -> DataFrame:
     the same name.
     """
     config = layout.config
-    days = state.where(F.col("_is_day") == 1)
-    for i, p in enumerate(layout.quantitative_prefixes):
-        days = days.withColumn(p, F.col(f"_q{i}.value")).withColumn(f"{p}_unit", F.col(f"_q{i}.unit"))
+    quant = layout.quantitative_prefixes
+    unpacked = {}
+    for i, p in enumerate(quant):
+        unpacked[p] = F.col(f"_q{i}.value")
+        unpacked[f"{p}_unit"] = F.col(f"_q{i}.unit")
+    days = state.where(F.col("_is_day") == 1).select(
+        "*", *[c.alias(name) for name, c in unpacked.items()])
     lower, upper = layout.bmi_bounds()
-    days = days.withColumn("BMI_rounded", L.rounded_bmi(L.best_bmi(days, config), lower, upper).cast("double"))
+    bmi_rounded = L.rounded_bmi(L.best_bmi(days, config), lower, upper).cast("double")
+    days = days.select("*", bmi_rounded.alias("BMI_rounded"))
     lab_obesity = L.obesity(F.col("BMI_rounded"), config.obesity_bmi)
-    obesity = F.greatest(F.col("OBESITY"), lab_obesity) if "OBESITY" in days.columns else lab_obesity
-    days = days.withColumn("OBESITY", obesity)
+    given = {"OBESITY": F.greatest(F.col("OBESITY"), lab_obesity) if "OBESITY" in days.columns else lab_obesity}
     return days.select("person_id", "date", *[
-        (F.col(name) if name in days.columns else F.lit(None)).cast(dtype).alias(name)
+        (given.get(name, F.col(name) if name in days.columns else F.lit(None))).cast(dtype).alias(name)
         for name, dtype in fact_columns(layout)
     ])
 
