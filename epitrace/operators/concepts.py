@@ -121,10 +121,18 @@ def attach_bounds(canonical: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def unharmonized_sets_audit(sheets: DataFrame, canonical: DataFrame, members: DataFrame) -> DataFrame:
-    """Optional measurement sets with no canonical unit; their values are taken raw."""
+def unharmonized_sets_audit(sheets: DataFrame, canonical: DataFrame, members: DataFrame,
+                            drop_repeated: bool = False) -> DataFrame:
+    """Optional measurement sets with no canonical unit; their values are taken raw.
+
+    With ``drop_repeated`` a canonical codeset that repeats when matched to its
+    member rows does not count as canonical (the literal source behaviour).
+    """
+    codesets = canonical.select("codeset_id").distinct()
+    if drop_repeated:
+        codesets = codesets.join(repeated_codesets(canonical, members), "codeset_id", "left_anti")
     canonical_names = (
-        members.join(canonical.select("codeset_id").distinct(), "codeset_id", "left_semi")
+        members.join(codesets, "codeset_id", "left_semi")
         .select("concept_set_name")
         .distinct()
     )
@@ -163,7 +171,7 @@ def concept_registry(sheets: DataFrame, members: DataFrame, canonical: DataFrame
     """The study registry: one row per distinct sheet entry, with version, flags and bounds."""
     positioned = sheets if "_position" in sheets.columns else with_sheet_position(sheets)
     merged = merge_sheets(resolve_set_versions(positioned, members))
-    audit = unharmonized_sets_audit(sheets, canonical, members)
+    audit = unharmonized_sets_audit(sheets, canonical, members, drop_repeated=config.as_written)
     flags = flag_harmonized(sheets, audit)
     bounds = attach_bounds(canonical, members).drop("chosen_codeset_id")
     registry = (

@@ -76,11 +76,12 @@ def lab_day_rows(tagged: DataFrame, codes: DataFrame, layout: RegistryLayout) ->
     is_value = ((F.col("is_qual") == 0) & prefix.isin(quant)) if quant else F.lit(False)
     cols = []
     for p in quali:
-        cols.append(F.when(is_test, F.when(prefix == p, F.coalesce("_pos", F.lit(0))).otherwise(0))
+        mine = F.lit(True) if layout.config.as_written else prefix == p
+        cols.append(F.when(is_test, F.when(mine, F.coalesce("_pos", F.lit(0))).otherwise(0))
                     .cast("int").alias(f"{p}_Pos"))
-        cols.append(F.when(is_test, F.when(prefix == p, F.coalesce("_neg", F.lit(0))).otherwise(0))
+        cols.append(F.when(is_test, F.when(mine, F.coalesce("_neg", F.lit(0))).otherwise(0))
                     .cast("int").alias(f"{p}_Neg"))
-    pair = F.struct(L.usable_value().alias("value"), L.usable_unit().alias("unit"))
+    pair = F.struct(L.usable_value(layout.config).alias("value"), L.usable_unit().alias("unit"))
     cols += [F.when(is_value & (prefix == p), pair).alias(f"_q{i}") for i, p in enumerate(quant)]
     return labs.where(is_test | is_value).select("person_id", "date", F.lit(1).alias("_is_day"), *cols)
 

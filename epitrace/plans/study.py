@@ -72,7 +72,7 @@ class Study:
     @cached_property
     def unharmonized_audit(self) -> DataFrame:
         return K.unharmonized_sets_audit(self.t("concept_sheets"), self.t("canonical_units"),
-                                         self.t("concept_set_members"))
+                                         self.t("concept_set_members"), drop_repeated=self.config.as_written)
 
     @cached_property
     def lab_concept_map(self) -> DataFrame:
@@ -146,7 +146,7 @@ class Study:
 
     @cached_property
     def lab_values(self) -> DataFrame:
-        return L.select_value_and_unit(self.tagged)
+        return L.select_value_and_unit(self.tagged, self.config)
 
     @cached_property
     def daily_top_values(self) -> DataFrame:
