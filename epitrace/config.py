@@ -59,11 +59,11 @@ class StudyConfig:
     # Follow each registry row's recorded codeset version instead of the current one.
     concept_map_by_id: bool = False
 
-    # Reproduce the source pipeline's literal results where they look unintended:
-    # test results not tied to the row's own prefix, out-of-range or missing
-    # harmonized values read as 0, canonical codesets with several member rows
-    # treated as unharmonized, and no _Pos/_Neg columns in the summary roll-ups.
-    as_written: bool = False
+    # Older definitions, kept for comparison with tables built by them: test
+    # results not tied to the row's own prefix, out-of-range or missing harmonized
+    # values read as 0, canonical codesets with several member rows treated as
+    # unharmonized, and no _Pos/_Neg columns in the summary roll-ups.
+    legacy_rules: bool = False
 
     # Upper bound on registry rows brought to the driver to lay out output columns.
     max_registry_rows: int = 10_000

@@ -125,8 +125,8 @@ def unharmonized_sets_audit(sheets: DataFrame, canonical: DataFrame, members: Da
                             drop_repeated: bool = False) -> DataFrame:
     """Optional measurement sets with no canonical unit; their values are taken raw.
 
-    With ``drop_repeated`` a canonical codeset that repeats when matched to its
-    member rows does not count as canonical (the literal source behaviour).
+    With ``drop_repeated`` (a legacy rule) a canonical codeset that repeats when
+    matched to its member rows does not count as canonical.
     """
     codesets = canonical.select("codeset_id").distinct()
     if drop_repeated:
@@ -171,7 +171,7 @@ def concept_registry(sheets: DataFrame, members: DataFrame, canonical: DataFrame
     """The study registry: one row per distinct sheet entry, with version, flags and bounds."""
     positioned = sheets if "_position" in sheets.columns else with_sheet_position(sheets)
     merged = merge_sheets(resolve_set_versions(positioned, members))
-    audit = unharmonized_sets_audit(sheets, canonical, members, drop_repeated=config.as_written)
+    audit = unharmonized_sets_audit(sheets, canonical, members, drop_repeated=config.legacy_rules)
     flags = flag_harmonized(sheets, audit)
     bounds = attach_bounds(canonical, members).drop("chosen_codeset_id")
     registry = (

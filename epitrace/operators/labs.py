@@ -85,7 +85,7 @@ def qualitative_facts(classified: DataFrame, layout: RegistryLayout) -> DataFram
     rows = classified.where(F.col("indicator_prefix").isin(prefixes)) if prefixes else classified.limit(0)
     aggs = []
     for p in prefixes:
-        mine = F.lit(True) if layout.config.as_written else F.col("indicator_prefix") == p
+        mine = F.lit(True) if layout.config.legacy_rules else F.col("indicator_prefix") == p
         aggs.append(F.max(F.when(mine, F.col("is_positive")).otherwise(0)).cast("int").alias(f"{p}_Pos"))
         aggs.append(F.max(F.when(mine, F.col("is_negative")).otherwise(0)).cast("int").alias(f"{p}_Neg"))
     if not aggs:
@@ -110,12 +110,11 @@ def select_value_and_unit(tagged: DataFrame, config: StudyConfig | None = None)
 def usable_value(config: StudyConfig | None = None):
     """Harmonized value within bounds (harmonized sets) or the raw value (other sets).
 
-    Out-of-range or missing harmonized values are NULL, or 0 when the config
-    reproduces the source pipeline as written.
+    Out-of-range or missing harmonized values are NULL, or 0 under the legacy rules.
     """
     h = F.col("harmonized_value_as_number")
     in_bounds = h.between(F.col("lower_bound"), F.col("upper_bound"))
-    rejected = F.lit(0.0) if config is not None and config.as_written else F.lit(None).cast("double")
+    rejected = F.lit(0.0) if config is not None and config.legacy_rules else F.lit(None).cast("double")
     checked = F.when(in_bounds, h).otherwise(rejected)
     return F.when(F.col("harmonized_flag") == 1, checked).otherwise(F.col("value_as_number"))
 

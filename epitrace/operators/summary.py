@@ -58,7 +58,7 @@ def phase_columns(layout: RegistryLayout, fact_columns: list[str]) -> list[Phase
         for r in layout.phases(word):
             p = r["indicator_prefix"]
             candidates = [p]
-            if phase in ("pre", "post") and layout.is_qualitative_lab(p) and not config.as_written:
+            if phase in ("pre", "post") and layout.is_qualitative_lab(p) and not config.legacy_rules:
                 candidates += [f"{p}_Pos", f"{p}_Neg"]
             for c in candidates:
                 if c in available and c not in special and c not in seen:

@@ -76,7 +76,7 @@ def lab_day_rows(tagged: DataFrame, codes: DataFrame, layout: RegistryLayout) ->
     is_value = ((F.col("is_qual") == 0) & prefix.isin(quant)) if quant else F.lit(False)
     cols = []
     for p in quali:
-        mine = F.lit(True) if layout.config.as_written else prefix == p
+        mine = F.lit(True) if layout.config.legacy_rules else prefix == p
         cols.append(F.when(is_test, F.when(mine, F.coalesce("_pos", F.lit(0))).otherwise(0))
                     .cast("int").alias(f"{p}_Pos"))
         cols.append(F.when(is_test, F.when(mine, F.coalesce("_neg", F.lit(0))).otherwise(0))

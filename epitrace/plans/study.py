@@ -72,7 +72,7 @@ class Study:
     @cached_property
     def unharmonized_audit(self) -> DataFrame:
         return K.unharmonized_sets_audit(self.t("concept_sheets"), self.t("canonical_units"),
-                                         self.t("concept_set_members"), drop_repeated=self.config.as_written)
+                                         self.t("concept_set_members"), drop_repeated=self.config.legacy_rules)
 
     @cached_property
     def lab_concept_map(self) -> DataFrame:

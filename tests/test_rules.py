@@ -209,7 +209,7 @@ def test_approx_persons_exact_for_small_concepts(spark):
     assert got[8][0] == 3000 and abs(got[8][1] - 3000) <= 150
 
 
-AS_WRITTEN = StudyConfig(as_written=True)
+LEGACY = StudyConfig(legacy_rules=True)
 
 
 def _tagged(spark, rows):
@@ -224,9 +224,9 @@ def test_out_of_range_values_in_both_modes(spark):
     rows += [(2, 2, day(0), "X", 0, 1, -5.0, 5.0, None, None, None, -2.0, "u"),
              (3, 2, day(0), "X", 0, 1, -5.0, 5.0, None, None, None, 9.0, "u")]
     tagged = _tagged(spark, rows)
-    literal = {r.measurement_id: r.value for r in L.select_value_and_unit(tagged, AS_WRITTEN).collect()}
+    literal = {r.measurement_id: r.value for r in L.select_value_and_unit(tagged, LEGACY).collect()}
     assert [literal[10], literal[11], literal[12]] == [30.0, 160.0, 0.0]
-    top = {r.person_id: r.value for r in L.daily_top_value(L.select_value_and_unit(tagged, AS_WRITTEN)).collect()}
+    top = {r.person_id: r.value for r in L.daily_top_value(L.select_value_and_unit(tagged, LEGACY)).collect()}
     assert top[2] == 0.0
     fixed = {r.person_id: r.value for r in L.daily_top_value(L.select_value_and_unit(tagged)).collect()}
     assert fixed[2] == -2.0
@@ -243,7 +243,7 @@ def test_result_flags_in_both_modes(spark):
         "measurement_id bigint, person_id bigint, date date, indicator_prefix string, is_positive int, is_negative int")
     fixed = L.qualitative_facts(classified, RegistryLayout(tuple(rows), StudyConfig())).first()
     assert (fixed.PCR_AG_Pos, fixed.PCR_AG_Neg, fixed.Antibody_Pos, fixed.Antibody_Neg) == (0, 1, 1, 0)
-    literal = L.qualitative_facts(classified, RegistryLayout(tuple(rows), AS_WRITTEN)).first()
+    literal = L.qualitative_facts(classified, RegistryLayout(tuple(rows), LEGACY)).first()
     assert (literal.PCR_AG_Pos, literal.PCR_AG_Neg, literal.Antibody_Pos, literal.Antibody_Neg) == (1, 1, 1, 1)
 
 
@@ -251,9 +251,9 @@ def test_repeated_canonical_codeset_in_both_modes(spark):
     from tests.conftest import data_dir
     from epitrace.plans.study import Study
     flags = {}
-    for cfg in (StudyConfig(), AS_WRITTEN):
+    for cfg in (StudyConfig(), LEGACY):
         s = Study(spark, data_dir("sf0.01"), cfg)
-        flags[cfg.as_written] = {r.indicator_prefix: r.harmonized_flag for r in s.registry.collect()}
+        flags[cfg.legacy_rules] = {r.indicator_prefix: r.harmonized_flag for r in s.registry.collect()}
     assert flags[False]["CREATININE"] == 1
     assert flags[True]["CREATININE"] == 0
     assert flags[False]["FERRITIN"] == flags[True]["FERRITIN"] == 0
@@ -263,6 +263,6 @@ def test_summary_test_columns_in_both_modes(spark):
     from tests.conftest import data_dir
     from epitrace.plans.study import Study
     fixed = [p.output_column for p in Study(spark, data_dir("sf0.001")).phase_columns]
-    literal = [p.output_column for p in Study(spark, data_dir("sf0.001"), AS_WRITTEN).phase_columns]
+    literal = [p.output_column for p in Study(spark, data_dir("sf0.001"), LEGACY).phase_columns]
     assert "PCR_AG_Pos_before_or_day_of_covid_indicator" in fixed
     assert not [c for c in literal if c.startswith(("PCR_AG_", "Antibody_"))]
