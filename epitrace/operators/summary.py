@@ -261,6 +261,31 @@ def severity_by_site(severity: DataFrame, cohort: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("patients") / F.sum("patients").over(site))
 
 
+AGE_BANDS = [
+    # Age bands of the demographics table: (label, lowest age, highest age).
+    ("0-17", 0, 17), ("18-29", 18, 29), ("30-49", 30, 49), ("50-64", 50, 64), ("65+", 65, None),
+]
+
+
+def age_band(age: Column) -> Column:
+    """Reporting age band of an age in years; 'Unknown' for NULL or negative ages."""
+    band = F.lit("Unknown")
+    for label, low, high in reversed(AGE_BANDS):
+        cond = age >= low if high is None else age.between(low, high)
+        band = F.when(cond, F.lit(label)).otherwise(band)
+    return band
+
+
+def cohort_demographics(cohort: DataFrame) -> DataFrame:
+    """Cohort patients by age band at index, sex and race/ethnicity, with each cell's share."""
+    counts = cohort.groupBy(
+        age_band(F.col("age_at_covid")).alias("age_band"),
+        F.coalesce(F.col("sex"), F.lit("Unknown")).alias("sex"),
+        F.col("race_ethnicity"),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("patients"))
+    return counts.withColumn("share", F.col("patients") / F.sum("patients").over(Window.partitionBy()))
+
+
 def cohort_counts_by_site(cohort: DataFrame) -> DataFrame:
     """Confirmed patients per site, split by how they qualified."""
     lab = F.col(INDEX_COLUMNS[0]).isNotNull()

@@ -143,6 +143,11 @@ def cohort_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: i
     return C.cohort(index, sampled, s.t("locations"), s.manifest_latest, s.encounters, s.config)
 
 
+def cohort_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort patients by age band, sex and race/ethnicity."""
+    return S.cohort_demographics(Study(spark, root).cohort)
+
+
 def cohort_counts_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed patients per site, split by how they qualified."""
     return S.cohort_counts_by_site(Study(spark, root).cohort)
