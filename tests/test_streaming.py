@@ -16,8 +16,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitrace.plans import jobs
-from epitrace.streaming.facts import QUALITATIVE_TABLE, run_qualitative_stream
-from epitrace.streaming.index_date import INDEX_TABLE, NEW_CASES_TABLE, run_index_date_stream
+from epitrace.streaming.facts import (
+    DAY_FACTS_TABLE, QUALITATIVE_TABLE, read_result, run_day_facts_stream, run_qualitative_stream,
+)
+from epitrace.streaming.index_date import NEW_CASES_TABLE, read_index_table, run_index_date_stream
 from epitrace.sources.schemas import SCHEMAS
 from tests.conftest import data_dir
 
@@ -66,17 +68,17 @@ def test_index_date_stream_restarts_and_takes_late_rows(spark, split_root):
     _add_piece(root, pieces, 0)
     _add_piece(root, pieces, 1)
     run_index_date_stream(spark, root, out)
-    first = _rows(spark.read.parquet(os.path.join(out, INDEX_TABLE)))
+    first = _rows(read_index_table(spark, out))
     assert first == _rows(jobs.index_date(spark, root))
 
     _add_piece(root, pieces, 2)
     run_index_date_stream(spark, root, out)
-    final = spark.read.parquet(os.path.join(out, INDEX_TABLE))
+    final = read_index_table(spark, out)
     assert _rows(final) == _rows(jobs.index_date(spark, root))
     assert _rows(final) != first, "the late rows should move some index dates"
 
     run_index_date_stream(spark, root, out)
-    assert _rows(spark.read.parquet(os.path.join(out, INDEX_TABLE))) == _rows(final)
+    assert _rows(read_index_table(spark, out)) == _rows(final)
 
     cases = spark.read.parquet(os.path.join(out, NEW_CASES_TABLE))
     assert cases.agg(F.sum("new_patients")).first()[0] == final.count()
@@ -89,5 +91,18 @@ def test_qualitative_stream_matches_batch(spark, split_root):
             _add_piece(root, pieces, i)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run_qualitative_stream(spark, root, out)
-    got = spark.read.parquet(os.path.join(out, QUALITATIVE_TABLE))
+    got = read_result(spark, out, QUALITATIVE_TABLE)
     assert _rows(got) == _rows(jobs.qualitative_facts(spark, root))
+
+
+def test_day_facts_stream_restarts_and_matches_batch(spark, split_root):
+    # A fresh split: the first two files, a run, then the last file and a resumed run.
+    root, pieces = _split_folder(data_dir("sf0.001"), 3)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _add_piece(root, pieces, 0)
+    _add_piece(root, pieces, 1)
+    run_day_facts_stream(spark, root, out, buckets=8)
+    assert _rows(read_result(spark, out, DAY_FACTS_TABLE)) == _rows(jobs.day_facts(spark, root))
+    _add_piece(root, pieces, 2)
+    run_day_facts_stream(spark, root, out, buckets=8)
+    assert _rows(read_result(spark, out, DAY_FACTS_TABLE)) == _rows(jobs.day_facts(spark, root))
