@@ -1,6 +1,7 @@
 """Run the whole chain from the raw tables, storing every result.
 
-Order: registry (with the unharmonized-set audit as a side table), cohort,
+Order: input report (every table's schema is checked first; a mismatch stops
+the run), registry (with the unharmonized-set audit as a side table), cohort,
 qualitative labs, quantitative labs, day facts, patient summary. Each result is
 written as Parquet (replacing any earlier version) and read back, so every
 later node starts from the stored table: the cohort is computed once and reused
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from epitrace.config import StudyConfig
 from epitrace.plans.study import Study
 from epitrace.sources.sinks import new_run_folder, store
+from epitrace.sources.validate import validate_inputs
 
 NODES = (
-    "registry", "unharmonized_sets_audit", "cohort", "qualitative_facts", "quantitative_facts",
+    "input_report", "registry", "unharmonized_sets_audit", "cohort", "qualitative_facts", "quantitative_facts",
     "day_facts", "patient_summary",
 )
 
@@ -35,6 +37,7 @@ def build_fact_tables(spark: SparkSession, root: str, out_dir: str,
         stored[name] = store(spark, df, os.path.join(out_dir, name))
         return stored[name]
 
+    keep("input_report", validate_inputs(spark, root))
     s = Study(spark, root, config)
     keep("registry", s.registry_with_position)
     keep("unharmonized_sets_audit", s.unharmonized_audit)

@@ -7,6 +7,8 @@ nodes or a projection of it; nothing runs until the caller acts on the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from epitrace.operators import summary as S
 from epitrace.operators import timeline as T
 from epitrace.plans.study import Study
 from epitrace.sources.schemas import EPISODE_DATES
+from epitrace.sources.sinks import has_checkpoint_root, new_run_folder, store
 from epitrace.sources.validate import validate_inputs as _validate_inputs
 
 # ---------------------------------------------------------------- cohort
@@ -436,8 +439,15 @@ def reinfection_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Row, repeat and missing-key counts of every input table, after schema checks."""
-    return _validate_inputs(spark, root)
+    """Row, repeat and missing-key counts of every input table, after schema checks.
+
+    The report is written to a fresh folder under the session's checkpoint
+    folder when one is set, and read back from there.
+    """
+    report = _validate_inputs(spark, root)
+    if not has_checkpoint_root(spark):
+        return report
+    return store(spark, report, os.path.join(new_run_folder(spark, "input-report"), "input_report"))
 
 
 def build_fact_tables(spark: SparkSession, root: str) -> DataFrame:
