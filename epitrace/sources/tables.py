@@ -21,6 +21,21 @@ class SchemaMismatch(ValueError):
     """A table's columns or types differ from its declared schema."""
 
 
+# Stored schemas of table files, by path and modification time: reading a
+# file's footer to learn its schema costs a driver round trip per table, and
+# most sessions read the same tables many times.
+_STORED_SCHEMAS: dict[tuple[str, float | None], T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in the table files at ``path`` (cached while the path is unchanged)."""
+    stamp = os.path.getmtime(path) if "://" not in path and os.path.exists(path) else None
+    key = (path, stamp)
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
     file_path = os.path.join(root, f"{name}.parquet")
@@ -71,7 +86,8 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = False)
     schema exactly; otherwise the declared columns are selected and cast.
     """
     declared = SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    df = spark.read.schema(stored_schema(spark, path)).parquet(path)
     if strict:
         problems = schema_problems(df.schema, declared)
         if problems:
