@@ -159,10 +159,21 @@ def merge_domains(visits: DataFrame, domain_facts: DataFrame, lab_rows: DataFram
     """One row per (person_id, date) over visit days, domain flags, labs and deaths.
 
     Each column is the greatest value any source gives it that day (strings by
-    code point), NULL when none; NULL dates form one group per person. All
-    sources go through one aggregate, so the merge costs one shuffle.
+    code point), NULL when none; NULL dates form one group per person.
+
+    Flags and dates of all sources go through one aggregate whose buffers are
+    fixed-width, so Spark hash-aggregates the raw rows map-side. Only the
+    numeric lab rows go through the (value, unit) maximum, which Spark
+    aggregates by sorting; it is joined back by (person, day). Every lab day is
+    also a day of the first aggregate, so a left join keeps all days.
     """
-    return days_from_state(collapse_days(source_day_rows(visits, domain_facts, lab_rows, deaths, layout)), layout)
+    pairs = [c for c in lab_rows.columns if c.startswith("_q")]
+    flags = collapse_days(source_day_rows(visits, domain_facts, lab_rows.drop(*pairs), deaths, layout))
+    if not pairs:
+        return days_from_state(flags, layout)
+    any_pair = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in pairs])
+    values = lab_rows.where(any_pair).groupBy("person_id", "date").agg(*[F.max(c).alias(c) for c in pairs])
+    return days_from_state(flags.join(values, ["person_id", "date"], "left"), layout)
 
 
 def unique_episodes(episodes: DataFrame) -> DataFrame:
