@@ -168,9 +168,18 @@ def flag_qualitative_sets(sheets: DataFrame, config: StudyConfig) -> DataFrame:
 
 def concept_registry(sheets: DataFrame, members: DataFrame, canonical: DataFrame,
                      config: StudyConfig, keep_position: bool = False) -> DataFrame:
-    """The study registry: one row per distinct sheet entry, with version, flags and bounds."""
-    positioned = sheets if "_position" in sheets.columns else with_sheet_position(sheets)
-    merged = merge_sheets(resolve_set_versions(positioned, members))
+    """The study registry: one row per distinct sheet entry, with version, flags and bounds.
+
+    With ``keep_position`` each row also carries the stored position of its first
+    sheet row (``_position``), which orders generated columns. Numbering rows
+    makes the plan nondeterministic for Spark, so the plain registry, which
+    later jobs join and cache, is built without it.
+    """
+    if keep_position and "_position" not in sheets.columns:
+        sheets = with_sheet_position(sheets)
+    elif not keep_position and "_position" in sheets.columns:
+        sheets = sheets.drop("_position")
+    merged = merge_sheets(resolve_set_versions(sheets, members))
     audit = unharmonized_sets_audit(sheets, canonical, members, drop_repeated=config.legacy_rules)
     flags = flag_harmonized(sheets, audit)
     bounds = attach_bounds(canonical, members).drop("chosen_codeset_id")

@@ -3,7 +3,10 @@
 All sources are unioned into one column layout and collapsed with a single
 ``groupBy(person_id, date)``: a full outer join keeps every value at least
 once and ``max`` ignores repeats and NULLs, so one union and one aggregate give
-the same rows as a chain of outer joins, with one shuffle instead of nine.
+the same rows as a chain of outer joins, with one shuffle instead of nine. The
+numeric labs' (value, unit) maximum is aggregated separately over the lab rows
+alone and joined back by (person, day), so the large union stays a hash
+aggregate.
 
 After the collapse a person holds at most one row per calendar day, so
 per-person windows (first reinfection, stay lookup) sort a bounded number of

@@ -56,14 +56,20 @@ class Study:
 
     @cached_property
     def registry_with_position(self) -> DataFrame:
+        """The registry with sheet positions; only its rows are collected, to lay out columns."""
         if "registry" in self.stored:
             return self.stored["registry"]
-        return self._reused(K.concept_registry(self.sheets, self.t("concept_set_members"),
-                                               self.t("canonical_units"), self.config, keep_position=True))
+        return K.concept_registry(self.sheets, self.t("concept_set_members"), self.t("canonical_units"),
+                                  self.config, keep_position=True)
 
     @cached_property
     def registry(self) -> DataFrame:
-        return self.registry_with_position.select(*K.REGISTRY_COLUMNS)
+        """The registry joined by later nodes: a deterministic plan, cached once per session
+        and found again by every job over the same tables."""
+        if "registry" in self.stored:
+            return self.stored["registry"].select(*K.REGISTRY_COLUMNS)
+        return self._reused(K.concept_registry(self.t("concept_sheets"), self.t("concept_set_members"),
+                                               self.t("canonical_units"), self.config))
 
     @cached_property
     def layout(self) -> K.RegistryLayout:
