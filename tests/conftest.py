@@ -22,7 +22,7 @@ def data_dir(name: str) -> str:
 def spark():
     from epitrace.session import build_session
 
-    session = build_session("local[*]", shuffle_partitions=8, extra={"spark.driver.memory": "4g"})
+    session = build_session("local[*]", shuffle_partitions=8, extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     # Tests have no cluster checkpoint folder; give the session a fresh one.
     if not session.sparkContext.getCheckpointDir():

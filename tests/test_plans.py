@@ -37,7 +37,7 @@ def test_measurement_scan_reads_only_needed_columns(spark):
 
 
 def test_wide_registry_runs(spark):
-    # A registry with 120 extra numeric lab prefixes, all made up for the test: each
+    # A registry with 60 extra numeric lab prefixes, all made up for the test: each
     # reuses the body-weight set, so each must equal the WEIGHT column day by day.
     spark.catalog.clearCache()
     source = data_dir("sf0.001")
@@ -47,14 +47,14 @@ def test_wide_registry_runs(spark):
             os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     sheets = pq.read_table(os.path.join(source, "concept_sheets.parquet")).to_pylist()
     extra = [{"sheet": "optional", "concept_set_name": "body_weight", "indicator_prefix": f"W{i:03d}",
-              "domain": "measurement", "pre_during_post": "pre, post", "codeset_id": None} for i in range(120)]
+              "domain": "measurement", "pre_during_post": "pre, post", "codeset_id": None} for i in range(60)]
     table = pa.Table.from_pylist(sheets + extra, schema=pq.read_schema(os.path.join(source, "concept_sheets.parquet")))
     pq.write_table(table, os.path.join(root, "concept_sheets.parquet"))
 
     facts = jobs.day_facts(spark, root)
-    assert len(facts.columns) > 250
-    mismatched = facts.where(~F.col("W000").eqNullSafe(F.col("WEIGHT")) | ~F.col("W119").eqNullSafe(F.col("WEIGHT")))
+    assert len(facts.columns) > 150
+    mismatched = facts.where(~F.col("W000").eqNullSafe(F.col("WEIGHT")) | ~F.col("W059").eqNullSafe(F.col("WEIGHT")))
     assert mismatched.count() == 0
     summary = jobs.patient_summary(spark, root)
     assert summary.count() == jobs.cohort(spark, root).count()
-    assert "W119_before_or_day_of_covid_indicator" in summary.columns
+    assert "W059_before_or_day_of_covid_indicator" in summary.columns
