@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -14,21 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TERMS = 1 << 16
+#: What may join white space to a space: then pieces aren't independent.
+_WIDE_SPACE = ["  ", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 _ENDS = np.zeros(1, np.uint32).tobytes()
 _COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class Tokenizer:
+class Tokenizer(dict):
     """Token ids of texts by a byte-level BPE file of the `tokenizers` library.
 
-    Pieces between single spaces never share a token, so ids are remembered by piece. Texts
-    with other white space beside a space, or with a special token's string, go whole.
+    Pieces between single spaces never share a token, so the dictionary remembers ids by
+    piece. Texts with white space beside a space, or a special token's string, go whole.
     """
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer as File
 
-        self.whole, self.known, self.most = File.from_file(path), {}, most
+        super().__init__()
+        self.whole, self.most = File.from_file(path), most
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.quick = self._ranks(os.path.splitext(path)[0] + ".tiktoken")
 
@@ -48,28 +52,27 @@ class Tokenizer:
 
     def _encode(self, text: str) -> bytes:
         ids = self.quick.encode_ordinary(text) if self.quick else self.whole.encode(text, add_special_tokens=False).ids
-        return np.array(ids, np.uint32).tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self.known.get(piece)
-        if ids is None:
-            if len(self.known) >= self.most:
-                self.known.clear()
-            ids = self._encode(piece)
-            if len(piece) < 64:
-                self.known[piece] = ids
+        return array("I", ids).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        """The ids of a piece that follows a space."""
+        if len(self) >= self.most:
+            self.clear()
+        ids = self._encode(" " + piece)
+        if len(piece) < 64:
+            self[piece] = ids
         return ids
 
     def ids(self, text: str) -> np.ndarray:
         """The text's ids and the closing id 0, as unsigned 32-bit numbers."""
         if any(s in text for s in self.special):
-            ids = self.whole.encode(text, add_special_tokens=False).ids
-            return np.array([*ids, 0], np.uint32)
-        pieces = text.split(" ")
-        if any(not p or p[0].isspace() or p[-1].isspace() for p in pieces):
-            return np.frombuffer(self._encode(text) + _ENDS, np.uint32)
-        pieces[1:] = [" " + p for p in pieces[1:]]
-        return np.frombuffer(b"".join(map(self._piece, pieces)) + _ENDS, np.uint32)
+            ids = array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+        elif text[:1] == " " or text[-1:] == " " or any(s in text for s in _WIDE_SPACE):
+            ids = self._encode(text)
+        else:
+            first, *others = text.split(" ")
+            ids = b"".join([self._encode(first), *map(self.__getitem__, others)])
+        return np.frombuffer(ids + _ENDS, np.uint32)
 
 
 class _Terms(dict):
