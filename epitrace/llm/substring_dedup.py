@@ -9,8 +9,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored
-
 _SEED_WORDS = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _RUNS = "part int, seeds array<long>, docs array<long>, starts array<int>, lengths array<int>, windows array<int>"
@@ -90,7 +88,7 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
             local = np.flatnonzero(again)
             local = local[np.lexsort((start[local], doc[local]))]
             if len(local):
-                yield _row(-1, [], doc[local], start[local], [], [])
+                yield _row(int(doc[local[0]]) % parts, [], doc[local], start[local], [], [])
             first = np.flatnonzero(~again)
             doc, start, anchor, whole = doc[first], start[first], anchor[first], whole[first]
             new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(doc) != 0) | (np.diff(start) != 1)]))
@@ -106,6 +104,12 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
                     yield _row(p, anchor[new[own]].view(np.int64), doc[new[own]], start[new[own]], lengths[own], short[at])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        known = rows["seeds"].map(len) == 0  # repeats found within a batch
+        found = [_ranges(np.asarray(d), np.asarray(s)) for d, s in zip(rows["docs"][known], rows["starts"][known], strict=True)]
+        rows = rows[~known]
+        return pd.concat([*found, compare(rows)] if len(rows) else found)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = np.concatenate(rows["lengths"].tolist()).astype(np.int64)
         within = _spread(np.zeros(len(lengths), np.int64), lengths)
         anchor, doc, start = (np.repeat(np.concatenate(rows[c].tolist()), lengths) for c in ("seeds", "docs", "starts"))
@@ -115,17 +119,8 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
         later = later[np.lexsort((start[later], doc[later]))]
         return _ranges(doc[later], start[later])
 
-    def local_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for docs_, starts in zip(batch["docs"], batch["starts"], strict=True):
-                yield _ranges(np.asarray(docs_), np.asarray(starts))
-
-    sent = stored(docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(send, _RUNS), "passage-seeds")
-    runs = "doc_id long, first int, last int"
-    return (
-        sent.where("part >= 0").groupBy("part").applyInPandas(meet, runs)
-        .unionByName(sent.where("part < 0").select("docs", "starts").mapInPandas(local_runs, runs))
-    )
+    seeds = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(send, _RUNS)
+    return seeds.groupBy("part").applyInPandas(meet, "doc_id long, first int, last int")
 
 
 def _spread(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
