@@ -18,7 +18,7 @@ class DigestIndex:
     the index in place, without a shuffle, and are appended.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         self.spark, self.folder, self.buckets = spark, folder, buckets
         self.table = "digest_index_" + f"{hash_name(folder)}"
         spark.sql(
