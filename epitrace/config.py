@@ -65,16 +65,16 @@ class StudyConfig:
     # unharmonized, and no _Pos/_Neg columns in the summary roll-ups.
     legacy_rules: bool = False
 
-    # Upper bound on registry rows brought to the driver to lay out output columns.
-    max_registry_rows: int = 10_000
+    # Order of generated output columns; prefixes not listed follow by name.
+    prefix_order: tuple[str, ...] = (
+        "PCR_AG", "Antibody", "Pos_Value", "Neg_Value", "COVID_DX", "WEIGHT", "HEIGHT", "BMI", "CREATININE",
+        "FERRITIN", "CRP", "DIABETES", "OBESITY", "SMOKER", "STEROID", "LL_ECMO", "LL_IMV",
+        "had_vaccine_administered",
+    )
 
     @property
     def reinfection_column(self) -> str:
         return f"{self.test_prefix}_Pos"
 
-    @property
-    def index_sets(self) -> tuple[str, str, str]:
-        return (self.test_set, self.positive_set, self.diagnosis_set)
-
 
 DEFAULT = StudyConfig()

@@ -81,7 +81,7 @@ def dedupe_locations(locations: DataFrame) -> DataFrame:
 
 def plausible_visits(visits: DataFrame, manifest_latest: DataFrame, config: StudyConfig) -> DataFrame:
     """Visits dated within the plausible range of their own site's latest extraction."""
-    sites = F.broadcast(manifest_latest.select("data_partner_id", "data_extraction_date"))
+    sites = manifest_latest.select("data_partner_id", "data_extraction_date")
     cols = ["visit_occurrence_id", "person_id", "data_partner_id", "visit_start_date",
             "macrovisit_start_date", "macrovisit_end_date"]
     return (
@@ -99,13 +99,11 @@ def qualifying_events(measurement: DataFrame, conditions: DataFrame, members: Da
                       config: StudyConfig) -> DataFrame:
     """Positive virus tests and COVID-19 diagnoses as (person_id, event_date, event_kind).
 
-    Set membership is a broadcast semi join against the current version of
-    each set. Undated rows never qualify; the result is a bag.
+    Set membership is a semi join against the current version of each set. Undated rows never qualify; the result is a bag.
     """
-    tests = F.broadcast(current_set_ids(members, config.test_set))
-    positive = F.broadcast(current_set_ids(members, config.positive_set)
-                           .withColumnRenamed("concept_id", "value_as_concept_id"))
-    diagnoses = F.broadcast(current_set_ids(members, config.diagnosis_set))
+    tests = current_set_ids(members, config.test_set)
+    positive = current_set_ids(members, config.positive_set).withColumnRenamed("concept_id", "value_as_concept_id")
+    diagnoses = current_set_ids(members, config.diagnosis_set)
     labs = (
         measurement.select("person_id", "measurement_date", "measurement_concept_id", "value_as_concept_id")
         .where(F.col("measurement_date").isNotNull())
@@ -214,7 +212,7 @@ def cohort_base(index: DataFrame, persons: DataFrame, locations: DataFrame,
 
     The site's shift text is cleaned; persons of unlisted sites are dropped.
     """
-    sites = F.broadcast(manifest_latest.select("data_partner_id", *MANIFEST_COLUMNS))
+    sites = manifest_latest.select("data_partner_id", *MANIFEST_COLUMNS)
     return (
         index.join(persons, "person_id", "inner")
         .join(dedupe_locations(locations), "location_id", "left")

@@ -267,11 +267,10 @@ def _ordered_unique(values):
 
 @dataclass(frozen=True)
 class RegistryLayout:
-    """Output columns that the registry defines, in sheet order.
+    """Output columns that the registry defines, in the study's order.
 
     This is the only data the library brings to the driver: the registry's
-    rows, which fix the schema of every generated table. Their number is
-    bounded by ``StudyConfig.max_registry_rows``.
+    rows, which fix the schema of every generated table.
     """
 
     rows: tuple[dict, ...]
@@ -279,11 +278,12 @@ class RegistryLayout:
 
     @classmethod
     def collect(cls, registry_with_position: DataFrame, config: StudyConfig) -> "RegistryLayout":
-        limit = config.max_registry_rows
-        rows = registry_with_position.limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"registry has more than {limit} rows; raise max_registry_rows")
-        ordered = sorted((r.asDict() for r in rows), key=lambda r: (r["_position"], r["indicator_prefix"]))
+        place = {prefix: i for i, prefix in enumerate(config.prefix_order)}
+        ordered = sorted(
+            (r.asDict() for r in registry_with_position.collect()),
+            key=lambda r: (place.get(r["indicator_prefix"], len(place)), r["indicator_prefix"],
+                           r["concept_set_name"], r["domain"] or ""),
+        )
         return cls(tuple(ordered), config)
 
     def _is_measurement(self, row) -> bool:
@@ -326,10 +326,11 @@ class RegistryLayout:
         return [f"{p}_{s}" for p in self.qualitative_prefixes for s in ("Pos", "Neg")]
 
     def bmi_bounds(self) -> tuple[float | None, float | None]:
-        for r in self.rows:
-            if r["indicator_prefix"] == self.config.bmi_prefix:
-                return r["lower_bound"], r["upper_bound"]
-        return None, None
+        bounds = {(r["lower_bound"], r["upper_bound"]) for r in self.rows
+                  if r["indicator_prefix"] == self.config.bmi_prefix}
+        if len(bounds) > 1:
+            raise ValueError(f"conflicting bounds for {self.config.bmi_prefix}: {sorted(bounds, key=str)}")
+        return next(iter(bounds), (None, None))
 
     def quantitative_columns(self) -> list[tuple[str, str]]:
         """Wide lab columns with types: value and unit per prefix (BMI keeps only its

@@ -1,7 +1,7 @@
 """Lab results: tagging, result reading, value choice and day-level pivots.
 
 Measurement is the largest table. It is joined only to registry-sized concept
-maps (broadcast), then to the cohort's person ids, and collapsed to person x
+maps, then to the cohort's person ids, and collapsed to person x
 day with ordinary aggregates that combine map-side. Daily top values and the
 pivot are one ``groupBy`` with a conditional ``max(struct(value, unit))`` per
 prefix: no window, no sort of the raw rows, and the output columns come from
@@ -33,15 +33,16 @@ def tag_measurements(measurement: DataFrame, concept_map: DataFrame, units: Data
     labs = (
         measurement.where(F.col("measurement_date").isNotNull())
         .withColumnRenamed("measurement_date", "date")
-        .join(F.broadcast(concept_map.drop("concept_set_name")
-                          .withColumnRenamed("concept_id", "measurement_concept_id")),
+        .join(concept_map.drop("concept_set_name").withColumnRenamed("concept_id", "measurement_concept_id"),
               "measurement_concept_id", "inner")
         .where((F.col("is_qual") == 1) | F.col("harmonized_value_as_number").isNotNull()
                | F.col("value_as_number").isNotNull())
-        .join(F.broadcast(units), "harmonized_unit_concept_id", "left")
+        .join(units, "harmonized_unit_concept_id", "left")
     )
     if persons is not None:
-        labs = labs.join(persons.select("person_id"), "person_id", "left_semi")
+        # An inner join stays above the concept filter; a semi join would be moved below it
+        # and shuffle the whole table.
+        labs = labs.join(persons.select("person_id").distinct(), "person_id", "inner")
     return labs.select(*TAG_COLUMNS)
 
 
@@ -65,7 +66,7 @@ def classify_results(tagged: DataFrame, concept_map: DataFrame, config: StudyCon
         (F.col("is_qual") == 1)
         & ~F.col("indicator_prefix").isin(config.positive_prefix, config.negative_prefix)
     )
-    return tests.join(F.broadcast(result_codes(concept_map, config)), "value_as_concept_id", "left").select(
+    return tests.join(result_codes(concept_map, config), "value_as_concept_id", "left").select(
         "measurement_id", "person_id", "date", "indicator_prefix",
         F.coalesce("_pos", F.lit(0)).cast("int").alias("is_positive"),
         F.coalesce("_neg", F.lit(0)).cast("int").alias("is_negative"),
@@ -248,26 +249,13 @@ def approx_lab_quantiles(values: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def approx_persons_by_concept(measurement: DataFrame, exact_below: int = 1_000,
-                              rsd: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct patients per lab concept.
+def approx_persons_by_concept(measurement: DataFrame) -> DataFrame:
+    """Rows and distinct patients per lab concept.
 
-    A HyperLogLog sketch per concept gives the estimate. Concepts whose
-    estimate is small are recounted exactly over (concept, person) pairs, so
-    small counts are exact; their pairs are few by definition.
+    Rows are counted per (concept, person) first, combined map-side, so a common
+    concept is spread over many tasks; the patients per concept are then exact.
     """
-    rough = measurement.groupBy("measurement_concept_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct("person_id", rsd).alias("_approx"),
-    )
-    small = rough.where(F.col("_approx") <= exact_below).select("measurement_concept_id")
-    exact = (
-        measurement.select("measurement_concept_id", "person_id")
-        .join(small, "measurement_concept_id", "left_semi")
-        .distinct()
-        .groupBy("measurement_concept_id").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return rough.join(exact, "measurement_concept_id", "left").select(
-        "measurement_concept_id", "rows",
-        F.coalesce("_exact", "_approx").cast("bigint").alias("approx_persons"),
+    pairs = measurement.groupBy("measurement_concept_id", "person_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("measurement_concept_id").agg(
+        F.sum("_n").cast("bigint").alias("rows"), F.count("person_id").cast("bigint").alias("approx_persons")
     )

@@ -47,10 +47,11 @@ def phase_columns(layout: RegistryLayout, fact_columns: list[str]) -> list[Phase
     """
     config = layout.config
     available = set(fact_columns)
-    special = {"BMI_rounded", config.vaccine_prefix, "is_first_reinfection", "person_id"}
     out: list[PhaseColumn] = []
     for phase, (word, _, suffix) in PHASES.items():
         rows: list[PhaseColumn] = []
+        # Doses are summed before and after the index, never an indicator there.
+        special = {config.vaccine_prefix} if phase in ("pre", "post") else set()
         if phase in ("pre", "post"):
             bmi_suffix = "before_or_day_of_covid" if phase == "pre" else "post_covid"
             rows.append(PhaseColumn(phase, "BMI_rounded", f"BMI_max_observed_or_calculated_{bmi_suffix}", "max"))

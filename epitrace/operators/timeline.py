@@ -74,7 +74,7 @@ def lab_day_rows(tagged: DataFrame, codes: DataFrame, layout: RegistryLayout) ->
     """
     quali, quant = layout.qualitative_prefixes, layout.quantitative_prefixes
     prefix = F.col("indicator_prefix")
-    labs = tagged.join(F.broadcast(codes), "value_as_concept_id", "left")
+    labs = tagged.join(codes, "value_as_concept_id", "left")
     is_test = ((F.col("is_qual") == 1) & prefix.isin(quali)) if quali else F.lit(False)
     is_value = ((F.col("is_qual") == 0) & prefix.isin(quant)) if quant else F.lit(False)
     cols = []
@@ -94,7 +94,7 @@ def source_day_rows(visits: DataFrame, domain_facts: DataFrame, lab_rows: DataFr
     """Rows of every source as partial (person, day) rows, in one union.
 
     Visit days, domain flags (column ``indicator_prefix`` gets ``flag``, whatever
-    the domain), lab rows and plausible deaths. With ``stay_markers`` each
+    the domain; a row with another prefix still gives its day), lab rows and plausible deaths. With ``stay_markers`` each
     hospital stay with both ends known also gives a row on its first day
     carrying its end (``_stay_end``) that is not itself a day (``_is_day`` 0).
     """
@@ -115,8 +115,7 @@ def source_day_rows(visits: DataFrame, domain_facts: DataFrame, lab_rows: DataFr
         visit_rows = visits.select("person_id", F.col("visit_start_date").alias("date"), F.lit(1).alias("_is_day"))
     prefix = F.col("indicator_prefix")
     domain_rows = (
-        domain_facts.where(prefix.isin(domain) if domain else F.lit(False))
-        .select("person_id", "date", F.lit(1).alias("_is_day"),
+        domain_facts.select("person_id", "date", F.lit(1).alias("_is_day"),
                 *[F.when(prefix == p, F.col("flag")).alias(p) for p in domain])
     )
     death_rows = deaths.select("person_id", "date", F.col(DEATH), F.lit(1).alias("_is_day"))

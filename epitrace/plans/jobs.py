@@ -21,7 +21,7 @@ from epitrace.operators import summary as S
 from epitrace.operators import timeline as T
 from epitrace.plans.study import Study
 from epitrace.sources.schemas import EPISODE_DATES
-from epitrace.sources.sinks import has_checkpoint_root, new_run_folder, store
+from epitrace.sources.sinks import materialize, new_run_folder, store
 from epitrace.sources.validate import validate_inputs as _validate_inputs
 
 # ---------------------------------------------------------------- cohort
@@ -161,7 +161,9 @@ def cohort_counts_by_site(spark: SparkSession, root: str) -> DataFrame:
 
 def concept_registry(spark: SparkSession, root: str) -> DataFrame:
     """The study registry merged from both concept-set sheets."""
-    return Study(spark, root).registry
+    s = Study(spark, root)
+    materialize(s.unharmonized_audit, "unharmonized_sets_audit")
+    return s.registry
 
 
 def resolve_set_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -196,7 +198,7 @@ def attach_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def unharmonized_sets_audit(spark: SparkSession, root: str) -> DataFrame:
     """Optional measurement sets without a canonical unit."""
-    return Study(spark, root).unharmonized_audit
+    return materialize(Study(spark, root).unharmonized_audit, "unharmonized_sets_audit")
 
 
 def flag_harmonized(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +250,7 @@ def qualitative_day_collapse(spark: SparkSession, root: str) -> DataFrame:
 
 def qualitative_facts(spark: SparkSession, root: str) -> DataFrame:
     """Per person and day, positive and negative flags of each qualitative test."""
-    return Study(spark, root).qualitative_facts
+    return materialize(Study(spark, root).qualitative_facts, "qualitative_facts")
 
 
 def select_value_and_unit(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +289,7 @@ def obesity_flag(spark: SparkSession, root: str) -> DataFrame:
 
 def quantitative_facts(spark: SparkSession, root: str) -> DataFrame:
     """Per person and day, value and unit of each numeric lab plus BMI and obesity."""
-    return Study(spark, root).quantitative_facts
+    return materialize(Study(spark, root).quantitative_facts, "quantitative_facts")
 
 
 def lab_value_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -364,7 +366,7 @@ def merge_overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
 
 def day_facts(spark: SparkSession, root: str) -> DataFrame:
     """The day-level fact table of cohort patients."""
-    return Study(spark, root).day_facts
+    return materialize(Study(spark, root).day_facts, "day_facts")
 
 
 # ---------------------------------------------------------------- summary
@@ -386,8 +388,9 @@ def rollup_pre(spark: SparkSession, root: str) -> DataFrame:
 def rollup_during(spark: SparkSession, root: str) -> DataFrame:
     """Per patient, indicators during the first strong and weak COVID stays."""
     s = Study(spark, root)
-    strong = S.rollup(s.day_facts, s.phase_columns, "during_strong")
-    weak = S.rollup(s.day_facts, s.phase_columns, "during_weak")
+    facts = s.summary_facts
+    strong = S.rollup(facts, s.phase_columns, "during_strong")
+    weak = S.rollup(facts, s.phase_columns, "during_weak")
     return strong.join(weak, "person_id", "full")
 
 
@@ -441,12 +444,9 @@ def reinfection_by_month(spark: SparkSession, root: str) -> DataFrame:
 def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Row, repeat and missing-key counts of every input table, after schema checks.
 
-    The report is written to a fresh folder under the session's checkpoint
-    folder when one is set, and read back from there.
+    The report is written to a fresh shared folder and read back from there.
     """
     report = _validate_inputs(spark, root)
-    if not has_checkpoint_root(spark):
-        return report
     return store(spark, report, os.path.join(new_run_folder(spark, "input-report"), "input_report"))
 
 

@@ -64,8 +64,7 @@ class Study:
 
     @cached_property
     def registry(self) -> DataFrame:
-        """The registry joined by later nodes: a deterministic plan, cached once per session
-        and found again by every job over the same tables."""
+        """The registry joined by later nodes."""
         if "registry" in self.stored:
             return self.stored["registry"].select(*K.REGISTRY_COLUMNS)
         return self._reused(K.concept_registry(self.t("concept_sheets"), self.t("concept_set_members"),
@@ -82,7 +81,8 @@ class Study:
 
     @cached_property
     def lab_concept_map(self) -> DataFrame:
-        return K.measurement_concept_map(self.registry, self.t("concept_set_members"), self.config)
+        # Stored, so that Spark knows how small it is.
+        return self._reused(K.measurement_concept_map(self.registry, self.t("concept_set_members"), self.config))
 
     # ------------------------------------------------------------ cohort
 
@@ -128,7 +128,9 @@ class Study:
 
     @cached_property
     def cohort_ids(self) -> DataFrame:
-        return self.cohort.select("person_id")
+        if "cohort" in self.stored:
+            return self.stored["cohort"].select("person_id")
+        return self.cohort_base.select("person_id")
 
     # ------------------------------------------------------------ labs
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "epitrace", extra: dict[str, str] | None = None) -> SparkSession:
     """Session with adaptive execution (partition coalescing, skew-join splitting,
     runtime broadcast of small sides) and UTC time, without the web UI."""
@@ -13,7 +13,6 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,6 +23,8 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
         "spark.ui.retainedJobs": "200",
         "spark.ui.retainedStages": "200",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -4,7 +4,7 @@ Each job's result is written as Parquet, replacing any earlier version, and read
 back by later jobs, so a lost executor costs at most the current job and every
 later job starts from a short plan. Stored results go to a shared folder: the
 caller's output folder, or else the cluster's checkpoint folder
-(``spark.checkpoint.dir``), never a machine-local temporary folder.
+(``spark.checkpoint.dir``) or the session's warehouse.
 """
 
 from __future__ import annotations
@@ -16,22 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Reads the SparkContext's checkpoint folder, then ``spark.checkpoint.dir``.
-    Raises when neither is set: the library never invents a local folder.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (a shared folder) on the session"
-        )
-    return root
+    """The shared folder for results without a folder of their own: the session's
+    checkpoint folder, or its warehouse where none is set."""
+    return (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,20 +38,10 @@ def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
-
-
-def materialize(df: DataFrame, durable: bool = False) -> DataFrame:
-    """Compute ``df`` once for all its uses in later plans.
+def materialize(df: DataFrame, name: str = "node") -> DataFrame:
+    """Store ``df`` in a fresh shared folder and return the stored table.
 
-    By default the result is persisted (memory, spilling to disk): every
-    branch of a later plan reads the same cached blocks, and blocks lost with
-    an executor are recomputed from lineage. With ``durable`` the lineage is
-    cut by checkpointing into the cluster's checkpoint folder instead.
+    Every branch of a later plan reads the same files, whose size Spark knows, and a later
+    call computes from the input as it is then.
     """
-    if durable:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return store(df.sparkSession, df, new_run_folder(df.sparkSession, name))

@@ -29,19 +29,28 @@ _STORED_SCHEMAS: dict[tuple[str, float | None], T.StructType] = {}
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:
     """The schema stored in the table files at ``path`` (cached while the path is unchanged)."""
-    stamp = os.path.getmtime(path) if "://" not in path and os.path.exists(path) else None
-    key = (path, stamp)
+    key = (path, modified(spark, path))
     if key not in _STORED_SCHEMAS:
         _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
     return _STORED_SCHEMAS[key]
 
 
-def table_path(root: str, name: str) -> str:
+def modified(spark: SparkSession, path: str) -> tuple | None:
+    """When the file at ``path``, or any file of the folder, last changed; None if there is none.
+
+    Asks the file system that Spark reads from.
+    """
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        return None
+    return tuple((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in files.listStatus(where))
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
     file_path = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(file_path):
-        return file_path
-    return os.path.join(root, name)
+    return file_path if modified(spark, file_path) is not None else os.path.join(root, name)
 
 
 def schema_problems(actual: T.StructType, declared: T.StructType) -> list[str]:
@@ -86,7 +95,7 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = False)
     schema exactly; otherwise the declared columns are selected and cast.
     """
     declared = SCHEMAS[name]
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     df = spark.read.schema(stored_schema(spark, path)).parquet(path)
     if strict:
         problems = schema_problems(df.schema, declared)

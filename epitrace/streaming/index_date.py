@@ -3,10 +3,10 @@
 The state is one row per person with the first positive-lab and first
 diagnosis dates seen so far. A late row that moves a first date earlier
 changes the state, so no row is dropped for lateness; the state is bounded by
-the number of persons, not by the number of events. Each micro-batch upserts
-the persons whose dates changed into the per-person table (only their hash
-buckets are rewritten) and recounts newly confirmed patients per index day from
-it, so a person whose index moves counts only on the new day.
+the number of persons, not by the number of events. Each micro-batch stores the
+persons whose dates changed. Newly confirmed patients per index day are counted
+from the latest dates when the input is consumed, so a person whose index moves
+counts only on the new day.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ from epitrace.config import StudyConfig
 from epitrace.operators import cohort as C
 from epitrace.sources.sinks import write_table
 from epitrace.sources.tables import Tables
-from epitrace.streaming.streams import (
-    BUCKET, DEFAULT_BUCKETS, read_buckets, run_to_end, stream_table, upsert_buckets,
-)
+from epitrace.streaming.streams import read_latest, run_to_end, stream_table, table_exists, write_version
 
 INDEX_TABLE = "index_date"
 NEW_CASES_TABLE = "new_cases_by_day"
@@ -37,12 +35,11 @@ def new_cases_by_day(index: DataFrame) -> DataFrame:
 
 def read_index_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The maintained per-person index table."""
-    return read_buckets(spark, os.path.join(out_dir, INDEX_TABLE)).drop(BUCKET)
+    return read_latest(spark, os.path.join(out_dir, INDEX_TABLE), ["person_id"])
 
 
 def run_index_date_stream(spark: SparkSession, root: str, out_dir: str,
-                          config: StudyConfig | None = None, files_per_trigger: int = 1,
-                          buckets: int = DEFAULT_BUCKETS) -> None:
+                          config: StudyConfig | None = None, files_per_trigger: int = 1) -> None:
     """Consume ``measurement`` and ``condition_occurrence`` as streams, keeping
     ``out_dir/index_date`` and ``out_dir/new_cases_by_day`` current."""
     config = config or StudyConfig()
@@ -63,7 +60,8 @@ def run_index_date_stream(spark: SparkSession, root: str, out_dir: str,
     def publish(changed: DataFrame, batch_id: int) -> None:
         index = changed.select("person_id", *C.INDEX_COLUMNS[:2],
                                F.least(*C.INDEX_COLUMNS[:2]).alias(C.INDEX_DATE))
-        if upsert_buckets(spark, index, index_path, ["person_id"], buckets):
-            write_table(new_cases_by_day(read_index_table(spark, out_dir)), cases_path)
+        write_version(index, index_path, batch_id)
 
     run_to_end(firsts, os.path.join(out_dir, "_progress", "index_date"), publish)
+    if table_exists(spark, index_path):
+        write_table(new_cases_by_day(read_index_table(spark, out_dir)), cases_path)

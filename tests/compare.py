@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
 
 from epitrace.sources.schemas import SCHEMAS
-from epitrace.sources.tables import table_path
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in SCHEMAS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(root, name)}.parquet')")
     return con
 
 

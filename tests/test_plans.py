@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitrace.plans import jobs
+from epitrace.plans.study import Study
 from epitrace.sources.schemas import SCHEMAS
 from tests.conftest import data_dir
 
@@ -21,7 +22,8 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 @pytest.mark.parametrize("name", PLAN_JOBS)
 def test_plan_has_no_python_or_pairing(spark, name):
-    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    study = Study(spark, data_dir("sf0.001"), reuse=False)
+    df = getattr(study, name) if hasattr(study, name) else getattr(jobs, name)(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [op for op in FORBIDDEN if op in plan]
     assert not found, f"{name} plans {found}"
@@ -29,13 +31,37 @@ def test_plan_has_no_python_or_pairing(spark, name):
 
 def test_measurement_scan_reads_only_needed_columns(spark):
     # Qualitative facts need no raw units: the scan must not read them.
-    df = jobs.qualitative_facts(spark, data_dir("sf0.001"))
+    df = Study(spark, data_dir("sf0.001")).qualitative_facts
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "measurement.parquet" in line]
     assert scans
     assert not [line for line in scans if "unit_concept_name" in line]
 
 
+def test_labs_are_filtered_before_they_are_shuffled(spark):
+    # Without broadcasts, as for a large cohort, concepts must still be filtered first.
+    spark.catalog.clearCache()
+    study = Study(spark, data_dir("sf0.001"))
+    plan = study.tagged._jdf.queryExecution().optimizedPlan().toString()
+    inner = [line for line in plan.splitlines() if "Join" in line]
+    assert "person_id" in inner[0] and "concept" in inner[-1], inner
+
+
+def test_new_rows_change_the_next_answer(spark):
+    source, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in SCHEMAS:
+        if name != "measurement":
+            os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    labs = pq.read_table(os.path.join(source, "measurement.parquet"))
+    os.makedirs(os.path.join(root, "measurement.parquet"))
+    half = labs.num_rows // 2
+    pq.write_table(labs.slice(0, half), os.path.join(root, "measurement.parquet", "a.parquet"))
+    before = jobs.cohort(spark, root).count()
+    pq.write_table(labs.slice(half), os.path.join(root, "measurement.parquet", "b.parquet"))
+    after = jobs.cohort(spark, root).count()
+    assert before < after == jobs.cohort(spark, source).count()
+
+
 def test_wide_registry_runs(spark):
     # A registry with 60 extra numeric lab prefixes, all made up for the test: each
     # reuses the body-weight set, so each must equal the WEIGHT column day by day.

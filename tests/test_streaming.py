@@ -21,6 +21,7 @@ from epitrace.streaming.facts import (
 )
 from epitrace.streaming.index_date import NEW_CASES_TABLE, read_index_table, run_index_date_stream
 from epitrace.sources.schemas import SCHEMAS
+from epitrace.streaming.streams import read_latest, write_version
 from tests.conftest import data_dir
 
 STREAMED = {"measurement": "measurement_date", "condition_occurrence": "condition_start_date"}
@@ -84,6 +85,18 @@ def test_index_date_stream_restarts_and_takes_late_rows(spark, split_root):
     assert cases.agg(F.sum("new_patients")).first()[0] == final.count()
 
 
+def test_failed_batch_loses_no_row(spark):
+    # Made-up rows: the second batch breaks off halfway and is written again.
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    write_version(spark.createDataFrame([(1, "a"), (2, "a")], "k int, v string"), path, 0)
+    broken = spark.createDataFrame([(2, "b"), (3, "b")], "k int, v string")
+    with pytest.raises(Exception, match="broken off"):
+        write_version(broken.withColumn("v", F.when(F.col("k") == 3, F.raise_error(F.lit("broken off"))).otherwise(F.col("v"))), path, 1)
+    assert {tuple(r) for r in read_latest(spark, path, ["k"]).collect()} >= {(1, "a")}
+    write_version(broken, path, 1)
+    assert _rows(read_latest(spark, path, ["k"])) == {(1, "a"): 1, (2, "b"): 1, (3, "b"): 1}
+
+
 def test_qualitative_stream_matches_batch(spark, split_root):
     root, pieces = split_root
     for i in range(3):
@@ -101,8 +114,8 @@ def test_day_facts_stream_restarts_and_matches_batch(spark, split_root):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _add_piece(root, pieces, 0)
     _add_piece(root, pieces, 1)
-    run_day_facts_stream(spark, root, out, buckets=8)
+    run_day_facts_stream(spark, root, out)
     assert _rows(read_result(spark, out, DAY_FACTS_TABLE)) == _rows(jobs.day_facts(spark, root))
     _add_piece(root, pieces, 2)
-    run_day_facts_stream(spark, root, out, buckets=8)
+    run_day_facts_stream(spark, root, out)
     assert _rows(read_result(spark, out, DAY_FACTS_TABLE)) == _rows(jobs.day_facts(spark, root))
