@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -28,7 +29,7 @@ class Tokenizer(dict):
     piece. Texts with white space beside a space, or a special token's string, go whole.
     """
 
-    def __init__(self, path: str, most: int = 800_000):
+    def __init__(self, path: str, most: int = 1_200_000):
         from tokenizers import Tokenizer as File
 
         super().__init__()
@@ -79,7 +80,7 @@ class _Terms(dict):
     """Words to index terms, remembered up to a size."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 1_000_000:
             self.clear()
         value = self[word] = crc32(word.encode()) % _TERMS
         return value
@@ -89,6 +90,18 @@ class _Terms(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
+@cache
+def tokenizer_at(path: str) -> Tokenizer:
+    """The worker process's tokenizer: its next task starts with the pieces it remembers."""
+    return Tokenizer(path)
+
+
+@cache
+def known_terms() -> _Terms:
+    """The worker process's index terms."""
+    return _Terms()
+
+
 @dataclass
 class TermStatistics:
     """BM25's view of the whole corpus: inverse document frequencies and the mean length."""
@@ -101,13 +114,13 @@ def term_statistics(docs: DataFrame) -> TermStatistics:
     """Count documents by hashed term, and words, over all documents."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo, total = _Terms(), np.zeros(_TERMS + 2, np.int64)
+        memo, total = known_terms(), np.zeros(_TERMS + 2, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                terms, seen = memo.of(text or ""), np.zeros(_TERMS, bool)
-                seen[terms] = True
-                total[:-2] += seen
-                total[-2:] += (1, len(terms))
+                words = (text or "").split()
+                seen = set(map(memo.__getitem__, words))
+                total[np.fromiter(seen, np.int64, len(seen))] += 1
+                total[-2:] += (1, len(words))
         at = np.flatnonzero(total)
         yield pd.DataFrame({"term": at, "n": total[at]})
 
@@ -187,7 +200,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, shard_docs: int =
     corpus = term_statistics(docs)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, memo = Tokenizer(tokenizer), _Terms()
+        encoder, memo = tokenizer_at(tokenizer), known_terms()
         sequence = TaskContext.get().partitionId() << 40
 
         def packed(shard: list[tuple[int, str]]) -> pd.DataFrame:
