@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import shared_folder, stored
@@ -48,9 +48,14 @@ def hash_name(folder: str) -> str:
     return hashlib.md5(folder.encode()).hexdigest()
 
 
+def digest(text: Column) -> Column:
+    """SHA-256 of the unchanged text in UTF-8; a null text counts as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
-    """doc_id and the SHA-256 of the unchanged text in UTF-8; a null text counts as empty."""
-    return docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
+    """doc_id and the digest of each text."""
+    return docs.select("doc_id", digest(F.col("text")).alias("text_sha256"))
 
 
 def dedup_exact(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
@@ -71,6 +76,10 @@ def dedup_exact(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """The rows of `docs` that stay, with all their columns."""
-    dropped = dedup_exact(docs, index).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` that stay, with all their columns.
+
+    A row goes by its id and text together: other texts under the same id aren't touched.
+    """
+    dropped = dedup_exact(docs, index).where(~F.col("kept")).select("doc_id", "text_sha256")
+    same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest(docs["text"]) == dropped["text_sha256"])
+    return docs.join(dropped, same, "left_anti")
