@@ -4,19 +4,39 @@
     python -m epitrace job NAME INPUT_DIR OUTPUT_DIR
     python -m epitrace validate INPUT_DIR
 
+Study settings are given as --set NAME=VALUE, for example --set index_event=lab --set window_days=90.
 INPUT_DIR holds one ``<table>.parquet`` file or folder per input table.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+from dataclasses import replace
 
+from epitrace.config import StudyConfig
 from epitrace.plans import jobs
 from epitrace.plans.build import build_fact_tables
 from epitrace.session import build_session
 from epitrace.sources.sinks import write_table
 
 
+def study_config(settings: list[str]) -> StudyConfig:
+    """The default study with the given NAME=VALUE settings; lists are separated by commas."""
+    values = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        default = getattr(StudyConfig(), name)
+        if isinstance(default, bool):
+            values[name] = text.lower() == "true"
+        elif isinstance(default, tuple):
+            values[name] = tuple(text.split(","))
+        elif isinstance(default, dt.date):
+            values[name] = dt.date.fromisoformat(text)
+        else:
+            values[name] = type(default)(text)
+    return replace(StudyConfig(), **values)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="epitrace", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -32,15 +52,17 @@ def main(argv: list[str] | None = None) -> None:
     check.add_argument("input_dir")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a study setting")
     args = parser.parse_args(argv)
+    config = study_config(args.set)
 
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     if args.command == "build":
-        for name, df in build_fact_tables(spark, args.input_dir, args.output_dir).items():
+        for name, df in build_fact_tables(spark, args.input_dir, args.output_dir, config).items():
             print(name, df.count())
     elif args.command == "job":
         fn = getattr(jobs, args.name, None) or getattr(jobs, f"{args.name}_job")
-        write_table(fn(spark, args.input_dir), args.output_dir)
+        write_table(fn(spark, args.input_dir, config), args.output_dir)
     else:
         jobs.validate_inputs(spark, args.input_dir).show(truncate=False)
 

@@ -17,6 +17,8 @@ class StudyConfig:
     test_set: str = "sars2_pcr_antigen_tests"
     positive_set: str = "lab_result_positive"
     diagnosis_set: str = "covid19_diagnosis_codes"
+    # The index date: "earliest" of first positive lab and first diagnosis, or "lab" or "diagnosis" only.
+    index_event: str = "earliest"
     # Sets whose labs are read as positive or negative results.
     qualitative_sets: tuple[str, ...] = (
         "sars2_pcr_antigen_tests",

@@ -126,19 +126,23 @@ def events_in_concept_set(events: DataFrame, persons: DataFrame) -> DataFrame:
     return events.distinct().join(persons.select("person_id"), "person_id", "left_semi")
 
 
-def index_date(events: DataFrame, persons: DataFrame) -> DataFrame:
-    """First positive lab, first diagnosis and the earlier of the two, per person.
+def index_date(events: DataFrame, persons: DataFrame, index_event: str = "earliest") -> DataFrame:
+    """First positive lab, first diagnosis and the index date, per person that has one.
+
+    The index date is the earlier of the two, or only the ``lab`` or ``diagnosis`` date.
 
     One aggregate over both event kinds; the per-person result is then
     restricted to known persons, so the join sees one row per person.
     """
+    index = {"earliest": F.least(*INDEX_COLUMNS[:2]), "lab": F.col(INDEX_COLUMNS[0]),
+             "diagnosis": F.col(INDEX_COLUMNS[1])}[index_event]
     firsts = events.groupBy("person_id").agg(
         F.min(F.when(F.col("event_kind") == "lab", F.col("event_date"))).alias(INDEX_COLUMNS[0]),
         F.min(F.when(F.col("event_kind") == "diagnosis", F.col("event_date"))).alias(INDEX_COLUMNS[1]),
     )
     return firsts.join(persons.select("person_id"), "person_id", "left_semi").select(
-        "person_id", *INDEX_COLUMNS[:2], F.least(*INDEX_COLUMNS[:2]).alias(INDEX_DATE)
-    )
+        "person_id", *INDEX_COLUMNS[:2], index.alias(INDEX_DATE)
+    ).where(F.col(INDEX_DATE).isNotNull())
 
 
 def first_positive_lab(events: DataFrame, persons: DataFrame) -> DataFrame:

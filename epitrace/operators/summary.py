@@ -9,13 +9,14 @@ registry decides which day-level columns each phase rolls up.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitrace.config import StudyConfig
 from epitrace.operators.cohort import INDEX_COLUMNS, INDEX_DATE
-from epitrace.operators.concepts import RegistryLayout
+from epitrace.operators.concepts import MEASUREMENT_DOMAIN, RegistryLayout
 from epitrace.sources.schemas import EPISODE_DATES
 
 PHASES = {
@@ -37,45 +38,48 @@ class PhaseColumn:
     aggregate: str  # 'max' or 'sum'
 
 
-def phase_columns(layout: RegistryLayout, fact_columns: list[str]) -> list[PhaseColumn]:
+def phase_columns(registry: DataFrame, fact_columns: list[str], config: StudyConfig) -> DataFrame:
     """Which day-level columns each phase rolls up, and the output column each becomes.
 
-    Candidates are registry prefixes whose phase text contains the phase word;
-    in pre and post a qualitative lab prefix also yields ``_Pos`` and ``_Neg``.
-    Only candidates that are day-level columns are kept. Output is in sheet
-    order, with BMI first and doses and reinfection last.
+    Candidates are registry prefixes whose phase text contains the phase word; around the
+    index (pre and post) a qualitative lab prefix also yields ``_Pos`` and ``_Neg``, and
+    vaccine doses are summed instead of flagged. Only day-level columns are kept.
     """
-    config = layout.config
-    available = set(fact_columns)
-    out: list[PhaseColumn] = []
-    for phase, (word, _, suffix) in PHASES.items():
-        rows: list[PhaseColumn] = []
-        # Doses are summed before and after the index, never an indicator there.
-        special = {config.vaccine_prefix} if phase in ("pre", "post") else set()
-        if phase in ("pre", "post"):
-            bmi_suffix = "before_or_day_of_covid" if phase == "pre" else "post_covid"
-            rows.append(PhaseColumn(phase, "BMI_rounded", f"BMI_max_observed_or_calculated_{bmi_suffix}", "max"))
-        seen = set()
-        for r in layout.phases(word):
-            p = r["indicator_prefix"]
-            candidates = [p]
-            if phase in ("pre", "post") and layout.is_qualitative_lab(p) and not config.legacy_rules:
-                candidates += [f"{p}_Pos", f"{p}_Neg"]
-            for c in candidates:
-                if c in available and c not in special and c not in seen:
-                    seen.add(c)
-                    rows.append(PhaseColumn(phase, c, c + suffix, "max"))
-        if phase in ("pre", "post"):
-            dose_suffix = "before_or_day_of_covid" if phase == "pre" else "post_covid"
-            rows.append(PhaseColumn(phase, config.vaccine_prefix,
-                                    f"number_of_COVID_vaccine_doses_{dose_suffix}", "sum"))
-        else:
-            rows.append(PhaseColumn(phase, "COVID_patient_death", "COVID_patient_death" + suffix, "max"))
-        if phase == "post":
-            rows.append(PhaseColumn(phase, "is_first_reinfection",
-                                    "had_at_least_one_reinfection_post_covid_indicator", "max"))
-        out += [r for r in rows if r.source_column in available]
-    return out
+    qualitative = (F.col("is_qual") == 1) & F.col("domain").contains(MEASUREMENT_DOMAIN) & F.lit(not config.legacy_rules)
+    prefixes = registry.groupBy(F.col("indicator_prefix").alias("prefix")).agg(
+        F.collect_set("pre_during_post").alias("texts"), F.max(F.coalesce(qualitative, F.lit(False))).alias("qualitative"))
+    phases = F.explode(F.array(*[
+        F.struct(F.lit(phase).alias("phase"), F.lit(word).alias("word"), F.lit(suffix).alias("suffix"))
+        for phase, (word, _, suffix) in PHASES.items()
+    ]))
+    around = F.col("phase").isin("pre", "post")
+    results = F.array(F.col("prefix"), F.concat("prefix", F.lit("_Pos")), F.concat("prefix", F.lit("_Neg")))
+    flags = (
+        prefixes.select("*", phases.alias("p")).select("prefix", "texts", "qualitative", "p.*")
+        .where(F.exists("texts", lambda text: text.contains(F.col("word"))))
+        .select("phase", "suffix", F.explode(
+            F.when(around & F.col("qualitative"), results).otherwise(F.array("prefix"))).alias("source_column"))
+        .where(~(around & (F.col("source_column") == config.vaccine_prefix)))
+        .select("phase", "source_column", F.concat("source_column", "suffix").alias("output_column"),
+                F.lit("max").alias("aggregate"))
+    )
+    fixed = [(phase, "COVID_patient_death", "COVID_patient_death" + PHASES[phase][2], "max")
+             for phase in ("during_strong", "during_weak")]
+    for phase, side in (("pre", "before_or_day_of_covid"), ("post", "post_covid")):
+        fixed += [(phase, "BMI_rounded", f"BMI_max_observed_or_calculated_{side}", "max"),
+                  (phase, config.vaccine_prefix, f"number_of_COVID_vaccine_doses_{side}", "sum")]
+    fixed.append(("post", "is_first_reinfection", "had_at_least_one_reinfection_post_covid_indicator", "max"))
+    extras = registry.sparkSession.createDataFrame(fixed, flags.schema)
+    return flags.unionByName(extras).where(F.col("source_column").isin(fact_columns)).distinct()
+
+
+def in_output_order(table: DataFrame, layout: RegistryLayout) -> list[PhaseColumn]:
+    """The rows of :func:`phase_columns` by phase: BMI, registry prefixes, then doses, deaths and reinfection."""
+    names = [f"{r['indicator_prefix']}{end}" for r in layout.rows for end in ("", "_Pos", "_Neg")]
+    place = {name: i for i, name in reversed(list(enumerate(names)))}
+    phases, last = list(PHASES), {"BMI_rounded": -1, "COVID_patient_death": 1, "is_first_reinfection": 2}
+    return sorted((PhaseColumn(*row) for row in table.collect()), key=lambda c: (
+        phases.index(c.phase), last.get(c.source_column, int(c.aggregate == "sum")), place.get(c.source_column, 0)))
 
 
 def phase_aggregates(columns: list[PhaseColumn], phases: list[str]) -> list[Column]:
@@ -91,16 +95,10 @@ def phase_aggregates(columns: list[PhaseColumn], phases: list[str]) -> list[Colu
     return aggs
 
 
-def rollup(facts: DataFrame, columns: list[PhaseColumn], phase: str) -> DataFrame:
-    """Per person with at least one day in ``phase``: that phase's roll-up columns."""
-    flag = F.col(PHASES[phase][1])
-    aggs = phase_aggregates(columns, [phase])
-    return (
-        facts.groupBy("person_id")
-        .agg(F.max(flag).alias("_in_phase"), *aggs)
-        .where(F.col("_in_phase") == 1)
-        .drop("_in_phase")
-    )
+def rollup(facts: DataFrame, columns: list[PhaseColumn], *phases: str) -> DataFrame:
+    """Per person with at least one day in any of ``phases``: the roll-up columns of those phases."""
+    in_phase = reduce(Column.__or__, [F.col(PHASES[phase][1]) == 1 for phase in phases])
+    return facts.where(in_phase).groupBy("person_id").agg(*phase_aggregates(columns, list(phases)))
 
 
 def death_indicators(cohort_ids: DataFrame, deaths: DataFrame, facts: DataFrame) -> DataFrame:
@@ -175,6 +173,19 @@ def person_rollups(facts: DataFrame, columns: list[PhaseColumn]) -> DataFrame:
     )
 
 
+def severity(cohort: DataFrame, facts: DataFrame, episodes: DataFrame, columns: list[PhaseColumn],
+             config: StudyConfig) -> DataFrame:
+    """Severity class per cohort patient, from the few day-level columns that decide it."""
+    support = [c for c in columns if c.phase.startswith("during")
+               and c.source_column in (config.ecmo_prefix, config.imv_prefix)]
+    df = (
+        cohort.select("person_id", *INDEX_COLUMNS)
+        .join(person_rollups(facts, support), "person_id", "left")
+        .join(episodes, "person_id", "left")
+    )
+    return df.select("person_id", severity_type(df, config).alias("Severity_Type"))
+
+
 def units_seen(facts: DataFrame, prefixes: list[str]) -> DataFrame:
     """Sorted distinct non-NULL values of each ``<prefix>_unit`` column of the day facts."""
     if not prefixes:

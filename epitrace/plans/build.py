@@ -55,14 +55,15 @@ def build_fact_tables(spark: SparkSession, root: str, out_dir: str,
     return stored
 
 
-def build_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def build_report(spark: SparkSession, root: str, out_dir: str | None = None,
+                 config: StudyConfig | None = None) -> DataFrame:
     """Run :func:`build_fact_tables` and list each stored table with its row count.
 
     Without ``out_dir`` the run writes to a fresh folder under the cluster's
     checkpoint folder.
     """
     out_dir = out_dir or new_run_folder(spark, "fact-tables")
-    stored = build_fact_tables(spark, root, out_dir)
+    stored = build_fact_tables(spark, root, out_dir, config)
     parts = [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(os.path.join(out_dir, name)).alias("path"), "rows")

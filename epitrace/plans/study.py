@@ -17,6 +17,7 @@ from epitrace.config import StudyConfig
 from epitrace.operators import cohort as C
 from epitrace.operators import concepts as K
 from epitrace.operators import labs as L
+from epitrace.operators import outcomes as O
 from epitrace.operators import summary as S
 from epitrace.operators import timeline as T
 from epitrace.sources.sinks import materialize
@@ -88,7 +89,7 @@ class Study:
 
     @cached_property
     def persons(self) -> DataFrame:
-        return C.unique_persons(self.t("person"))
+        return C.sample_persons(self.t("person"), self.config.sample_fraction, self.config.sample_seed)
 
     @cached_property
     def manifest_latest(self) -> DataFrame:
@@ -101,7 +102,7 @@ class Study:
 
     @cached_property
     def index(self) -> DataFrame:
-        return C.index_date(self.events, self.persons)
+        return C.index_date(self.events, self.persons, self.config.index_event)
 
     @cached_property
     def plausible_visits(self) -> DataFrame:
@@ -237,9 +238,14 @@ class Study:
 
     # ------------------------------------------------------------ summary
 
+    @cached_property
+    def phase_table(self) -> DataFrame:
+        return S.phase_columns(self.registry, self.fact_column_names, self.config)
+
     @cached_property
     def phase_columns(self) -> list[S.PhaseColumn]:
-        return S.phase_columns(self.layout, self.fact_column_names)
+        """The phase table's rows (a few for each registry row), in the order of output columns."""
+        return S.in_output_order(self.phase_table, self.layout)
 
     @cached_property
     def summary_facts(self) -> DataFrame:
@@ -264,4 +270,15 @@ class Study:
 
     @cached_property
     def death_indicators(self) -> DataFrame:
-        return S.death_indicators(self.cohort_ids, self.t("deaths"), self.summary_facts)
+        return S.death_indicators(self.cohort_ids, self.t("deaths"), self.day_facts)
+
+    @cached_property
+    def severity(self) -> DataFrame:
+        return S.severity(self.cohort, self.day_facts, self.episodes, self.phase_columns, self.config)
+
+    # ------------------------------------------------------------ outcomes
+
+    @cached_property
+    def matched_controls(self) -> DataFrame:
+        confirmed = C.index_date(self.events, self.persons)
+        return self._reused(O.matched_controls(self.cohort_base, self.persons, confirmed, self.plausible_visits))
