@@ -69,6 +69,12 @@ def test_exact_dedup_continues_an_index(spark, docs):
     assert [r.doc_id for r in exact_dedup.drop_copies(later, index).collect()] == [501]
 
 
+def test_dropping_a_copy_leaves_other_texts_of_its_id(spark):
+    rows = [(1, "a", "x"), (1, "b", "x"), (2, "a", "x"), (None, "c", "x"), (None, None, "x"), (3, "", "x")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, text_sha256 string")  # one name clashes
+    assert {tuple(r)[:2] for r in exact_dedup.drop_copies(frame).collect()} == {(1, "b"), (2, "a"), (None, "c"), (3, "")}
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
