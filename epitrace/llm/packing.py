@@ -3,103 +3,142 @@
 from __future__ import annotations
 
 import os
-from array import array
+import re
+from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TERMS = 1 << 16
-#: What may join white space to a space: then pieces aren't independent.
-_WIDE_SPACE = ["  ", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
-_ENDS = np.zeros(1, np.uint32).tobytes()
+#: Beside these characters a space may join a longer run of white space.
+_WIDE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")
 _COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class Tokenizer(dict):
-    """Token ids of texts by a byte-level BPE file of the `tokenizers` library.
+def _spread(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """first[i], first[i] + 1, ... for `lengths[i]` numbers, one i after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(first - before, lengths) + np.arange(int(lengths.sum()))
 
-    Pieces between single spaces never share a token, so the dictionary remembers ids by
-    piece. Texts with white space beside a space, or a special token's string, go whole.
+
+@dataclass
+class Pieces:
+    """What stands between single spaces in a block of texts: distinct values, and each text's run of codes."""
+
+    values: pa.Array
+    codes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Pieces:
+        lists = pc.split_pattern(texts, " ")
+        words = lists.flatten().dictionary_encode()
+        bounds = lists.offsets.to_numpy()
+        return cls(words.dictionary, words.indices.to_numpy().astype(np.int64), bounds - bounds[0])
+
+    def terms(self) -> np.ndarray:
+        """The index term of every piece."""
+        values = self.values.cast(pa.large_binary())
+        ends = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+        text = np.frombuffer(values.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        ends, size = ends - ends[0], np.diff(ends)
+        factors = np.full(int(size.max(initial=0)) + 1, 0x9E3779B97F4A7C15, np.uint64).cumprod()  # wraps at 64 bits
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text + np.uint64(1)) * factors[_spread(0 * size, size)])])
+        hashes = (sums[ends[1:]] - sums[ends[:-1]]) >> np.uint64(48)
+        return hashes.astype(np.int64)[self.codes]
+
+
+class Tokenizer:
+    """Token ids of many texts by a byte-level BPE file of the `tokenizers` library.
+
+    Pieces between single spaces never share a token, so each distinct piece of a block is
+    encoded once. Texts with other white space beside a space, or a special token's string,
+    go whole.
     """
 
-    def __init__(self, path: str, most: int = 1_200_000):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer as File
 
-        super().__init__()
-        self.whole, self.most = File.from_file(path), most
-        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-        self.quick = self._ranks(os.path.splitext(path)[0] + ".tiktoken")
+        self.file = File.from_file(path)
+        special = [re.escape(t.content) for t in self.file.get_added_tokens_decoder().values()]
+        self.context = "|".join(["^$", r"^[ \n]", r"[ \n]$", "  ", r" \n", r"\n ", f"[{_WIDE_SPACE}]", *special])
+        vocabulary = self.file.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+
+        self.ranks = self._ranks(os.path.splitext(path)[0] + ".tiktoken")
 
     @staticmethod
     def _ranks(path: str):
-        """The same vocabulary as rank file beside it, if there is one: it encodes single pieces faster."""
+        """The same vocabulary as rank file beside it, if there is one: it encodes faster."""
         if not os.path.exists(path):
             return None
-        import base64
-
         import tiktoken
 
         with open(path, "rb") as lines:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+            ranks = {b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         split = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
         return tiktoken.Encoding(os.path.basename(path), pat_str=split, mergeable_ranks=ranks, special_tokens={})
 
-    def _encode(self, text: str) -> bytes:
-        ids = self.quick.encode_ordinary(text) if self.quick else self.whole.encode(text, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        """The ids of a piece that follows a space."""
-        if len(self) >= self.most:
-            self.clear()
-        ids = self._encode(" " + piece)
-        if len(piece) < 64:
-            self[piece] = ids
-        return ids
-
-    def ids(self, text: str) -> np.ndarray:
-        """The text's ids and the closing id 0, as unsigned 32-bit numbers."""
-        if any(s in text for s in self.special):
-            ids = array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
-        elif text[:1] == " " or text[-1:] == " " or any(s in text for s in _WIDE_SPACE):
-            ids = self._encode(text)
-        else:
-            first, *others = text.split(" ")
-            ids = b"".join([self._encode(first), *map(self.__getitem__, others)])
-        return np.frombuffer(ids + _ENDS, np.uint32)
-
-
-class _Terms(dict):
-    """Words to index terms, remembered up to a size."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        value = self[word] = crc32(word.encode()) % _TERMS
-        return value
-
-    def of(self, text: str) -> np.ndarray:
-        words = text.split()
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+    def _encode(self, text: str, special: bool = False) -> np.ndarray:
+        if self.ranks and not special:
+            return np.array(self.ranks.encode_ordinary(text), np.uint32)
+        return np.array(self.file.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def ids(self, texts: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, each text's followed by the closing id 0, and the bounds of the texts in them."""
+        plain = np.flatnonzero(~pc.match_substring_regex(pieces.values, self.context).to_numpy(zero_copy_only=False))
+        found, size = [np.zeros(1, np.uint32)], np.zeros(len(pieces.values) + len(texts) + 2, np.int64)
+        for at in range(0, len(plain), 20_000):
+            some = plain[at : at + 20_000]
+            ids = self._encode(" " + " ".join(pieces.values.take(pa.array(some)).to_pylist()))
+            size[some] = np.diff(np.append(np.flatnonzero(self.after_space[ids]), len(ids)))
+            found.append(ids)
+        # After the distinct pieces: each text's start, which follows no space; nothing; the closing id.
+        start, nothing, close = len(pieces.values), len(size) - 2, len(size) - 1
+        whole = pc.match_substring_regex(texts, self.context).to_numpy(zero_copy_only=False)
+        first = pieces.values.take(pa.array(pieces.codes[pieces.bounds[:-1]]))
+        for i, text in enumerate(pc.if_else(pa.array(whole), texts, first).to_pylist()):
+            found.append(self._encode(text, special=bool(whole[i])))
+            size[start + i] = len(found[-1])
+        at = 1 + np.cumsum(size) - size
+        at[close], size[close] = 0, 1
+        codes = np.where(np.repeat(whole, np.diff(pieces.bounds)), nothing, pieces.codes)
+        codes[pieces.bounds[:-1]] = start + np.arange(len(texts))
+        codes = np.insert(codes, pieces.bounds[1:], close)
+        ends = np.concatenate([[0], np.cumsum(size[codes])])[pieces.bounds + np.arange(len(texts) + 1)]
+        return np.concatenate(found)[_spread(at[codes], size[codes])], ends
 
 
 @cache
 def tokenizer_at(path: str) -> Tokenizer:
-    """The worker process's tokenizer: its next task starts with the pieces it remembers."""
+    """The worker process's tokenizer, read once for all its tasks."""
     return Tokenizer(path)
 
 
-@cache
-def known_terms() -> _Terms:
-    """The worker process's index terms."""
-    return _Terms()
+def _blocks(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.Table]:
+    """A task's rows in blocks that end when their texts reach `most_bytes`; null texts become empty."""
+    waiting, total = [], 0
+    for batch in batches:
+        rows, start = pa.Table.from_batches([batch]), 0
+        text = rows["text"].cast(pa.large_string()).fill_null("")
+        rows = rows.set_column(rows.schema.get_field_index("text"), "text", text)
+        for end, size in enumerate(pc.binary_length(text).to_pylist(), 1):
+            total += size
+            if total >= most_bytes:
+                yield pa.concat_tables([*waiting, rows.slice(start, end - start)]).combine_chunks()
+                waiting, start, total = [], end, 0
+        waiting.append(rows.slice(start))
+    if sum(map(len, waiting)):
+        yield pa.concat_tables(waiting).combine_chunks()
 
 
 @dataclass
@@ -110,22 +149,28 @@ class TermStatistics:
     mean_words: float
 
 
-def term_statistics(docs: DataFrame) -> TermStatistics:
+def count_terms(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (term, document) pairs, sorted, and how often each occurs."""
+    docs = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    pairs, n = np.unique(terms * len(bounds) + docs, return_counts=True)
+    return pairs // len(bounds), pairs % len(bounds), n
+
+
+def term_statistics(docs: DataFrame, block_bytes: int) -> TermStatistics:
     """Count documents by hashed term, and words, over all documents."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo, total = known_terms(), np.zeros(_TERMS + 2, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                words = (text or "").split()
-                seen = set(map(memo.__getitem__, words))
-                total[np.fromiter(seen, np.int64, len(seen))] += 1
-                total[-2:] += (1, len(words))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_TERMS + 2, np.int64)
+        for block in _blocks(batches, block_bytes):
+            pieces = Pieces.of(block["text"].chunk(0))
+            term, _, _ = count_terms(pieces.terms(), pieces.bounds)
+            total[:-2] += np.bincount(term, minlength=_TERMS)
+            total[-2:] += (len(block), len(pieces.codes))
         at = np.flatnonzero(total)
-        yield pd.DataFrame({"term": at, "n": total[at]})
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["term", "n"])
 
     total = np.zeros(_TERMS + 2)
-    rows = docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    rows = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     for row in rows.collect():  # at most one row a term
         total[row["term"]] = row["n"]
     n, words = total[-2], total[-1]
@@ -135,25 +180,21 @@ def term_statistics(docs: DataFrame) -> TermStatistics:
 class InvertedIndex:
     """BM25 postings of one shard's documents, by term."""
 
-    def __init__(self, terms: list[np.ndarray], corpus: TermStatistics, k1: float = 1.2, b: float = 0.75):
-        unique = [np.unique(t, return_counts=True) for t in terms]
-        self.terms = [u[corpus.idf[u] > 0] for u, _ in unique]
-        doc = np.repeat(np.arange(len(terms)), [len(u) for u, _ in unique])
-        term = np.concatenate([u for u, _ in unique]) if unique else np.empty(0, np.int64)
-        tf = np.concatenate([c for _, c in unique]) if unique else np.empty(0)
-        norm = k1 * (1 - b + b * np.array([len(t) for t in terms]) / corpus.mean_words)
-        order = np.argsort(term, kind="stable")
-        self.doc, self.weight = doc[order], (corpus.idf[term] * tf * (k1 + 1) / (tf + norm[doc]))[order]
-        self.first = np.searchsorted(term[order], np.arange(_TERMS + 1))
-        self.size = len(terms)
+    def __init__(self, terms: np.ndarray, bounds: np.ndarray, corpus: TermStatistics, k1: float = 1.2, b: float = 0.75):
+        term, doc, tf = count_terms(terms, bounds)
+        telling = (corpus.idf[term] > 0) & (np.bincount(term, minlength=_TERMS)[term] > 1)  # the others link no documents
+        term, self.doc, tf = term[telling], doc[telling], tf[telling]
+        norm = k1 * (1 - b + b * np.diff(bounds) / corpus.mean_words)
+        self.weight = corpus.idf[term] * tf * (k1 + 1) / (tf + norm[self.doc])
+        self.first = np.searchsorted(term, np.arange(_TERMS + 1))
+        self.size = len(bounds) - 1
+        by_doc = np.argsort(self.doc, kind="stable")
+        self.terms = np.split(term[by_doc], np.searchsorted(self.doc[by_doc], np.arange(1, self.size)))
 
     def scores(self, doc: int) -> np.ndarray:
         """BM25 scores of all documents for the terms of one of them."""
         start, end = self.first[self.terms[doc]], self.first[self.terms[doc] + 1]
-        n = end - start
-        if not n.sum():
-            return np.zeros(self.size)
-        at = np.repeat(start - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+        at = _spread(start, end - start)
         return np.bincount(self.doc[at], self.weight[at], minlength=self.size)
 
 
@@ -176,55 +217,48 @@ def fill_windows(lengths: list[int], index: InvertedIndex, window: int) -> Itera
         pieces, room = [(seed, at, take)], window - take
         rest = (seed, at + take) if at + take < lengths[seed] else None
         if room and unused.any():
-            free = np.flatnonzero(unused)
-            for other in free[np.argsort(-index.scores(seed)[free], kind="stable")].tolist():
+            scores = np.where(unused, index.scores(seed), -1)
+            while room and scores[other := int(scores.argmax())] >= 0:
                 take = min(room, lengths[other])
                 pieces.append((other, 0, take))
-                unused[other], room = False, room - take
-                if not room:
-                    rest = (other, take) if take < lengths[other] else None
-                    break
+                unused[other], scores[other], room = False, -1, room - take
+                rest = (other, take) if take < lengths[other] else None
         yield pieces
         seed, at = rest or (None, 0)
 
 
-def pack(docs: DataFrame, tokenizer: str, window: int = 1024, shard_docs: int = 1024, shard_chars: int = 16_000_000) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, window: int = 1024, shard_docs: int = 1024, block_bytes: int = 8_000_000) -> DataFrame:
     """Pack all documents into sequences of `window` tokens; one row for each piece.
 
-    Each task cuts its documents into shards of bounded size as it reads them, builds a
-    shard's BM25 index, with weights from the whole corpus, and fills its sequences; no text
-    is shuffled. A shard leaves one sequence unfilled at most. `sequence_id` joins the task's
-    partition and a running number. A null or empty text is its closing id alone; rows that
-    repeat are packed as often as they occur.
+    Each task reads its documents in blocks of about `block_bytes`, cuts these into shards of
+    `shard_docs`, builds a shard's BM25 index, with weights from the whole corpus, and fills its
+    sequences; no text is shuffled. A shard leaves one sequence unfilled at most. `sequence_id`
+    joins the task's partition and a running number. A null or empty text is its closing id
+    alone; rows that repeat are packed as often as they occur.
     """
-    corpus = term_statistics(docs)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, memo = tokenizer_at(tokenizer), known_terms()
-        sequence = TaskContext.get().partitionId() << 40
-
-        def packed(shard: list[tuple[int, str]]) -> pd.DataFrame:
-            nonlocal sequence
-            ids = [encoder.ids(text) for _, text in shard]
-            index, rows = InvertedIndex([memo.of(text) for _, text in shard], corpus), []
-            for pieces in fill_windows([len(x) for x in ids], index, window):
-                offset = 0
-                for doc, start, length in pieces:
-                    check = crc32(ids[doc][start : start + length].tobytes())
-                    rows.append((shard[doc][0], start, length, check, len(ids[doc]), sequence, offset))
-                    offset += length
-                sequence += 1
-            return pd.DataFrame(rows, columns=[c.split()[0] for c in _COLUMNS.split(", ")])
-
-        shard, chars = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                shard.append((doc_id, text or ""))
-                chars += len(shard[-1][1])
-                if len(shard) >= shard_docs or chars >= shard_chars:
-                    yield packed(shard)
-                    shard, chars = [], 0
-        if shard:
-            yield packed(shard)
-
-    return docs.select("doc_id", "text").mapInPandas(run, _COLUMNS)
+    docs = docs.select("doc_id", "text")
+    corpus = term_statistics(docs, block_bytes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, sequence = tokenizer_at(tokenizer), TaskContext.get().partitionId() << 40
+        for block in _blocks(batches, block_bytes):
+            texts, doc_ids = block["text"].chunk(0), block["doc_id"].to_pylist()
+            pieces = Pieces.of(texts)
+            terms, (ids, ends) = pieces.terms(), encoder.ids(texts, pieces)
+            ends, rows = ends.tolist(), []
+            for at in range(0, len(block), shard_docs):
+                bounds = pieces.bounds[at : at + shard_docs + 1]
+                index = InvertedIndex(terms[bounds[0] : bounds[-1]], bounds - bounds[0], corpus)
+                lengths = [ends[d + 1] - ends[d] for d in range(at, at + index.size)]
+                for filled in fill_windows(lengths, index, window):
+                    offset = 0
+                    for doc, start, length in filled:
+                        first = ends[at + doc] + start
+                        check = crc32(ids[first : first + length])
+                        rows.append((doc_ids[at + doc], start, length, check, lengths[doc], sequence, offset))
+                        offset += length
+                    sequence += 1
+            columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _COLUMNS.split(", ")])
+
+    return docs.mapInArrow(run, _COLUMNS)
