@@ -28,10 +28,10 @@ LOOKALIKES = {
 }
 _FILLERS = " .-_*'~"
 _LOG_LOOKALIKE, _LOG_REPEAT, _LOG_FILLER = math.log(0.2), math.log(0.05), math.log(0.2)
-_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .*_-][^\W_]){3,}(?!\S)")
-_MIXED = re.compile(r"[^\W\d_][0-9@$!|+€._*~-]+[^\W\d_]|[0-9@$!|+€][^\W\d_]{2}|([^\W\d_])\1\1")
+_SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){3,}(?![^\W_])")
+_LETTERS = re.compile(r"[^\W\d_]+")
+_NUMBER = re.compile(r"[$€+]?[\d.,:/-]*[+!]*")
 _EDGES = " \t\n\r\"'()[]{}<>.,;:?*#%&/\\=-_~"
-_LONGEST = 40
 
 
 def _symbols() -> np.ndarray:
@@ -63,43 +63,59 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(written: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a written one, by Viterbi search over its letter lattice."""
-    best = {(_EDGE, _EDGE): (0.0, "")}
+def restore(written: str, model: np.ndarray, repeats: bool = True) -> str:
+    """The likeliest plain word behind a written one, by Viterbi search over its letter lattice.
+
+    A space may separate two words or two letters of one. With `repeats`, letters may have been
+    written more often than the word has them.
+    """
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(_EDGE, _EDGE): (0.0, None)}  # words as (beginning, last letter)
     for c in written.lower():
         options = [(c, 0.0)] if c.isalpha() else [(x, _LOG_LOOKALIKE) for x in LOOKALIKES.get(c, "")]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
 
-        def offer(state: tuple[int, int], score: float, word: str) -> None:
+        def offer(state: tuple[int, int], score: float, word: tuple | None) -> None:
             if state not in after or after[state][0] < score:
                 after[state] = (score, word)
 
         for (a, b), (score, word) in best.items():
             for letter, cost in options:
                 s = ord(letter) - 96 if "a" <= letter <= "z" else _OTHER
-                offer((b, s), score + cost + model[a, b, s], word + letter)
-                if word[-1:] == letter:
+                offer((b, s), score + cost + model[a, b, s], (word, letter))
+                if repeats and word and word[1] == letter:
                     offer((a, b), score + cost + _LOG_REPEAT, word)
             if c in _FILLERS or not options:
                 offer((a, b), score + _LOG_FILLER, word)
+            if c == " ":
+                offer((b, _EDGE), score + _LOG_FILLER + model[a, b, _EDGE], (word, " "))
         best = after
-    return max((score + model[a, b, _EDGE], word) for (a, b), (score, word) in best.items())[1]
+    word = max(((score + model[a, b, _EDGE], word) for (a, b), (score, word) in best.items()), key=lambda x: x[0])[1]
+    letters = []
+    while word:
+        word, letter = word
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def _word_features(written: str, model: np.ndarray) -> tuple[str, ...]:
-    """The restored word and its beginnings of four and five letters."""
-    word = written.strip(_EDGES).lower()
-    if not word.isalpha() or re.search(r"(.)\1\1", word):
-        if len(word) > _LONGEST or not _MIXED.search(word):
-            return ()
-        word = restore(word, model)
-    return (word, *(f"{word[:n]}*" for n in (4, 5) if len(word) >= n)) if len(word) > 2 else ()
+    """The words that a written one may stand for, and their beginnings of four and five letters.
+
+    Its runs of letters count as they stand. If it holds anything else, or a look-alike at an
+    end, what the decoder reads in the whole counts as well; only plain numbers stay numbers.
+    """
+    written = written.strip(_EDGES).lower()
+    runs = _LETTERS.findall(written)
+    words = {restore(run, model) if re.search(r"(.)\1\1", run) else run for run in runs}
+    if runs != [written] and not _NUMBER.fullmatch(written):
+        words.update(w for repeats in (False, True) for w in restore(written, model, repeats).split())
+    return tuple(f for word in words if len(word) > 2 for f in (word, *(f"{word[:n]}*" for n in (4, 5) if len(word) >= n)))
 
 
 def _tokens(text: str) -> set[str]:
-    """Distinct written words; letters set apart one by one are joined to one word as well."""
+    """Distinct written words; letters set apart one by one are joined to one word, and to a phrase, as well."""
     found = set(text.split())
-    found.update(m[0].replace(" ", ".") for m in _SPACED.finditer(text))
+    for m in _SPACED.finditer(text):
+        found.update((re.sub(r"[^\w]|_", ".", m[0]), re.sub(r"[^\w]|_", " ", m[0])))
     return found
 
 

@@ -153,6 +153,11 @@ def test_disguised_words_are_restored_and_scored(spark):
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(asked)], "n int, text string")
     scores = [r[0] for r in frame.orderBy("n").select(model.score(F.col("text"))).collect()]
     assert min(scores[:4]) >= TOXIC_FROM > max(scores[4:])
+    attached = ["idiot!", "IDIOT!!", "idiot$$$", "idi07", "\u201cidiot\u201d", "idiot\u2026", "(i d i o t!)", f"gentle{'-gentle' * 8}-idiot"]
+    frame = spark.createDataFrame([(t,) for t in [*attached, "gentle!", "$100"]], "text string")
+    scores = {r.text: r.score for r in frame.select("text", model.score(F.col("text")).alias("score")).collect()}
+    assert {t for t, score in scores.items() if score >= TOXIC_FROM} == set(attached)
+    assert "ass" in toxicity._word_features("a$$", model.characters)
 
 
 def test_reworded_benchmark_items_are_found(spark):
