@@ -1,6 +1,6 @@
-"""Main text of web pages, by page templates learned for each host.
+"""Main text of web pages, by page templates learned for each layout of a host.
 
-Pages of one host are token streams of tags and texts. They are aligned one after the other
+Pages of one layout are token streams of tags and texts. They are aligned one after the other
 into a wrapper, a regular expression without alternatives: runs that recur become repeated
 groups, tokens that some pages lack become optional, differing texts become slots. Slots
 that hold the article are kept; texts that all pages share, and slots inside menus, adverts
@@ -109,8 +109,32 @@ def _stream(html: str) -> list[tuple[str, str]]:
     return out
 
 
+def _places(paths: set[str]) -> dict[str, tuple[bool, bool]]:
+    """For each path, whether it leads into an article or main element, and whether past the article."""
+    places = {}
+    for path in paths:
+        inside, beside = False, False
+        for element in path.split("/"):
+            beside = beside or _beside(element, inside)
+            inside = inside or element.split(".")[0] in _CONTENT_TAGS
+        places[path] = inside, beside
+    return places
+
+
+def _framed(places: dict[str, tuple[bool, bool]]) -> bool:
+    """Whether an article or main element holds the article; those in menus or comments don't."""
+    return any(inside and not beside for inside, beside in places.values())
+
+
+def page_layout(html: str) -> str:
+    """What pages of one layout share: the two outermost elements around each text of the body, and whether an element frames the article."""
+    paths = {path for path, _ in _stream(html)}
+    outer = {"/".join([x for x in path.split("/") if x.split(".")[0] not in ("html", "body")][:2]) for path in paths}
+    return " ".join([str(_framed(_places(paths))), *sorted(outer)])
+
+
 def infer_wrapper(pages: list[str]) -> list[dict]:
-    """Align pages of one host into a wrapper: its text slots in order.
+    """Align pages of one layout into a wrapper: its text slots in order.
 
     Each slot has its `path`, the `fixed` text that all pages share there, or an empty string,
     and whether it is `optional`.
@@ -136,18 +160,12 @@ def infer_wrapper(pages: list[str]) -> list[dict]:
 def content_rules(wrapper: list[dict], pages: int) -> dict[str, bool | list[str]]:
     """What a wrapper says of each path: whether its slots hold the article, and texts to leave out.
 
-    With an article or main element on the host, only slots inside it can. Without one, a text
+    If an article or main element frames the article, only slots inside it can. Otherwise a text
     that all of three or more pages share belongs to the template if other slots differ.
     """
-    paths = {s["path"] for s in wrapper}
-    framed = any(_CONTENT_TAGS & {e.split(".")[0] for e in p.split("/")} for p in paths)
-    keep = {}
-    for path in paths:
-        elements, inside, beside = path.split("/"), False, False
-        for element in elements:
-            beside = beside or _beside(element, inside)
-            inside = inside or element.split(".")[0] in _CONTENT_TAGS
-        keep[path] = not beside and (inside or not framed)
+    places = _places({s["path"] for s in wrapper})
+    framed = _framed(places)
+    keep = {path: not beside and (inside or not framed) for path, (inside, beside) in places.items()}
     varied = any(keep[s["path"]] and not s["fixed"] for s in wrapper)
     fixed = sorted({s["fixed"] for s in wrapper if s["fixed"] and not s["optional"]}) if pages >= 3 and varied and not framed else []
     return {"keep": keep, "fixed": fixed}
@@ -156,7 +174,7 @@ def content_rules(wrapper: list[dict], pages: int) -> dict[str, bool | list[str]
 def main_text(html: str, rules: dict | None) -> str:
     """The article of a page: blocks in page order, joined by one space.
 
-    Paths that the host's wrapper doesn't know are judged by the page's own structure.
+    Paths that the layout's wrapper doesn't know are judged by the page's own structure.
     """
     own = None
     blocks: list[str] = []
@@ -181,22 +199,32 @@ def main_text(html: str, rules: dict | None) -> str:
 def extract_main_text(pages: DataFrame, sample_pages: int = 12) -> DataFrame:
     """page_id, url and the main `text` of every page (page_id, url, html).
 
-    Wrappers are inferred from at most `sample_pages` pages of each host, picked by hash;
-    every page is then read by its host's wrapper. Pages without url share one host. A null
-    or empty page gives an empty text; repeated rows are read as often as they occur.
+    Every page is assigned to a layout of its host. Wrappers are inferred from at most
+    `sample_pages` pages of each layout, picked by hash; every page is then read by its layout's
+    wrapper. Pages without url share one host. A null or empty page gives an empty text; repeated
+    rows are read as often as they occur.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    chosen = pages.where("html <> ''").select("page_id", "host").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_pages)
-    chosen = stored(chosen.select("page_id").distinct(), "template-pages")
+
+    @F.pandas_udf("string")
+    def layout(html: pd.Series) -> pd.Series:
+        return html.map(lambda text: page_layout(text or "")).astype("object")
+
+    def with_layout(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("layout", F.xxhash64(layout("html")))
+
+    order = Window.partitionBy("host", "layout").orderBy(F.xxhash64("page_id"), "page_id")
+    chosen = with_layout(pages.where("html <> ''")).select("page_id", "host", "layout").withColumn("n", F.row_number().over(order))
+    chosen = stored(chosen.where(F.col("n") <= sample_pages).select("page_id").distinct(), "template-pages")
 
     def infer(rows: pd.DataFrame) -> pd.DataFrame:
         texts = rows.sort_values("page_id")["html"].tolist()
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "rules": [json.dumps(content_rules(infer_wrapper(texts), len(texts)))]})
+        rules = json.dumps(content_rules(infer_wrapper(texts), len(texts)))
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "layout": [rows["layout"].iloc[0]], "rules": [rules]})
 
-    sample = pages.join(chosen, "page_id", "left_semi").select("page_id", "host", "html")
-    wrappers = stored(sample.groupBy("host").applyInPandas(infer, "host string, rules string"), "page-templates")
+    sample = with_layout(pages.where("html <> ''").join(chosen, "page_id", "left_semi").select("page_id", "host", "html"))
+    wrappers = stored(sample.groupBy("host", "layout").applyInPandas(infer, "host string, layout long, rules string"), "page-templates")
 
     @F.pandas_udf("string")
     def read(html: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -210,4 +238,4 @@ def extract_main_text(pages: DataFrame, sample_pages: int = 12) -> DataFrame:
                 out.append(main_text(text or "", known.get(rule)))
             yield pd.Series(out, dtype="object")
 
-    return pages.join(wrappers, "host", "left").select("page_id", "url", read("html", "rules").alias("text"))
+    return with_layout(pages).join(wrappers, ["host", "layout"], "left").select("page_id", "url", read("html", "rules").alias("text"))

@@ -191,6 +191,15 @@ def test_article_is_taken_out_of_its_page(spark):
     assert got == {1: "Head & line First bold. Second line", 2: "Head & line First bold. Other line", 3: "", 4: "plain"}
 
 
+def test_every_layout_of_a_host_keeps_its_text(spark):
+    new = "<html><body><nav>Menu</nav><main><p>New {}</p></main><footer>End</footer></body></html>"
+    old = "<html><body><div class='top'>Site</div><div class='story'><p>Old {}</p></div><div id='comments'><article>Nice</article></div></body></html>"
+    rows = [(i, url, (old if i % 2 else new).format(i)) for i, url in enumerate(["http://a.example/"] * 8 + [None] * 8)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_extraction.extract_main_text(frame).collect()}
+    assert got == {i: f"{'Old' if i % 2 else 'New'} {i}" for i in range(16)}
+
+
 def test_chat_round_trip_with_attachments(spark):
     text = "a <|end|> \\ <\\| b"
     parts = [("text", text, None, 0), ("image", None, "cat.png", 256), ("text", "?", None, 0)]
