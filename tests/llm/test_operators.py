@@ -179,6 +179,22 @@ def test_license_notices_are_named(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(100, 1, "mit"), (101, 0, "proprietary")}
 
 
+def test_wrapped_license_notices_are_named(spark):
+    gpl = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    )
+    bsd = (
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n"
+        " * are met:"
+    )
+    docs = [(i, "\n".join(_words(25, 10 * i + k) for k in range(4))) for i in range(40)]
+    docs += [(100, f"#!/bin/sh\n#\n{gpl}\n\n{_words(20, 7)}"), (101, f"/*\n{bsd}\n */\n{_words(20, 8)}\nReleased under the MIT License.")]
+    found = licenses.scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(100, 2, "gpl"), (101, 1, "bsd"), (101, 6, "mit")}
+    assert len(found) == 3
+
+
 def test_article_is_taken_out_of_its_page(spark):
     page = (
         '<html><head><title>t</title><script>var a="</p>";</script></head><body><header>Site</header><nav><a>Menu</a></nav>'
