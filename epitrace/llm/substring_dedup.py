@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 _SEED_WORDS = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_RUNS = "part int, seeds array<long>, docs array<long>, starts array<int>, lengths array<int>, windows array<int>"
+_RUNS = "part int, seeds array<long>, docs array<long>, texts array<long>, starts array<int>, lengths array<int>, windows array<int>"
 
 
 class _Hashes(dict):
@@ -51,47 +51,52 @@ def seeds_and_windows(words: np.ndarray, window: int) -> tuple[np.ndarray, np.nd
     return anchors, _rolled(words, window, 0xA0761D6478BD642F)
 
 
-def _ranges(docs: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
-    """Window starts, sorted within documents, as runs (doc_id, first, last)."""
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(docs) != 0) | (np.diff(starts) != 1)])) if len(docs) else np.empty(0, int)
+def _ranges(docs: np.ndarray, texts: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
+    """Window starts, sorted within texts, as runs (doc_id, text_hash, first, last)."""
+    new = _breaks(docs, texts, starts) if len(docs) else np.empty(0, int)
     ends = np.append(new[1:], len(docs)) - 1 if len(docs) else new
-    return pd.DataFrame({"doc_id": docs[new], "first": starts[new], "last": starts[ends]})
+    return pd.DataFrame({"doc_id": docs[new], "text_hash": texts[new], "first": starts[new], "last": starts[ends]})
+
+
+def _breaks(docs: np.ndarray, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where a window doesn't follow the one before it in the same text."""
+    return np.flatnonzero(np.concatenate([[True], (np.diff(docs) != 0) | (np.diff(texts) != 0) | (np.diff(starts) != 1)]))
 
 
 def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
-    """Runs (doc_id, first, last) of window starts whose words occur earlier in the corpus.
+    """Runs (doc_id, text_hash, first, last) of window starts whose words occur earlier in the corpus.
 
     Seeds are winnowed anchors: consecutive windows with one anchor travel as one run, to the
     part of the anchor. There runs with equal anchors meet and are extended over their windows
     to both sides; every window but its earliest occurrence is a repeat. Of the copies that
     one batch of rows holds only the earliest travels, so a passage shared by very many
-    documents never piles up in one part.
+    documents never piles up in one part. Rows equal in doc_id and text count as one.
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo = _Hashes()
         for batch in batches:
             found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text_hash, text in batch.drop_duplicates(["doc_id", "text_hash"])[["doc_id", "text_hash", "text"]].itertuples(index=False):
                 words = (text or b"").split()
                 if len(words) >= window:
                     hashes = np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
                     anchors, whole = seeds_and_windows(hashes, window)
-                    found.append((np.full(len(whole), doc_id), np.arange(len(whole), dtype=np.int32), anchors, whole))
+                    found.append((np.full(len(whole), doc_id), np.full(len(whole), text_hash), np.arange(len(whole), dtype=np.int32), anchors, whole))
             if not found:
                 continue
-            doc, start, anchor, whole = map(np.concatenate, zip(*found, strict=True))
+            doc, text, start, anchor, whole = map(np.concatenate, zip(*found, strict=True))
             del found
-            order = np.lexsort((start, doc, whole))
+            order = np.lexsort((start, text, doc, whole))
             again = np.zeros(len(whole), bool)
             again[order[1:]] = (whole[order[1:]] == whole[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
             local = np.flatnonzero(again)
-            local = local[np.lexsort((start[local], doc[local]))]
+            local = local[np.lexsort((start[local], text[local], doc[local]))]
             if len(local):
-                yield _row(int(doc[local[0]]) % parts, [], doc[local], start[local], [], [])
+                yield _row(int(doc[local[0]]) % parts, [], doc[local], text[local], start[local], [], [])
             first = np.flatnonzero(~again)
-            doc, start, anchor, whole = doc[first], start[first], anchor[first], whole[first]
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(doc) != 0) | (np.diff(start) != 1)]))
+            doc, text, start, anchor, whole = doc[first], text[first], start[first], anchor[first], whole[first]
+            new = np.union1d(_breaks(doc, text, start), np.flatnonzero(np.diff(anchor)) + 1)
             lengths = np.diff(np.append(new, len(whole)))
             part = (anchor[new] % np.uint64(parts)).astype(np.int64)
             short = (whole & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
@@ -101,26 +106,29 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
                 own = runs[bounds[p] : bounds[p + 1]]
                 if len(own):
                     at = _spread(new[own], lengths[own])
-                    yield _row(p, anchor[new[own]].view(np.int64), doc[new[own]], start[new[own]], lengths[own], short[at])
+                    yield _row(p, anchor[new[own]].view(np.int64), doc[new[own]], text[new[own]], start[new[own]], lengths[own], short[at])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         known = rows["seeds"].map(len) == 0  # repeats found within a batch
-        found = [_ranges(np.asarray(d), np.asarray(s)) for d, s in zip(rows["docs"][known], rows["starts"][known], strict=True)]
+        found = [_ranges(*map(np.asarray, places)) for places in zip(*(rows[c][known] for c in ("docs", "texts", "starts")), strict=True)]
         rows = rows[~known]
         return pd.concat([*found, compare(rows)] if len(rows) else found)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = np.concatenate(rows["lengths"].tolist()).astype(np.int64)
         within = _spread(np.zeros(len(lengths), np.int64), lengths)
-        anchor, doc, start = (np.repeat(np.concatenate(rows[c].tolist()), lengths) for c in ("seeds", "docs", "starts"))
+        anchor, doc, text, start = (np.repeat(np.concatenate(rows[c].tolist()), lengths) for c in ("seeds", "docs", "texts", "starts"))
         start, short = start + within, np.concatenate(rows["windows"].tolist())
-        order = np.lexsort((start, doc, short, anchor))
-        later = order[1:][(anchor[order[1:]] == anchor[order[:-1]]) & (short[order[1:]] == short[order[:-1]])]
-        later = later[np.lexsort((start[later], doc[later]))]
-        return _ranges(doc[later], start[later])
+        order = np.lexsort((start, text, doc, short, anchor))
+        anchor, short, doc, text, start = (x[order] for x in (anchor, short, doc, text, start))
+        new = np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(short) != 0)])
+        earliest = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+        later = np.flatnonzero((doc != doc[earliest]) | (text != text[earliest]) | (start != start[earliest]))
+        later = later[np.lexsort((start[later], text[later], doc[later]))]
+        return _ranges(doc[later], text[later], start[later])
 
-    seeds = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(send, _RUNS)
-    return seeds.groupBy("part").applyInPandas(meet, "doc_id long, first int, last int")
+    seeds = docs.select("doc_id", "text_hash", F.col("text").cast("binary").alias("text")).mapInPandas(send, _RUNS)
+    return seeds.groupBy("part").applyInPandas(meet, "doc_id long, text_hash long, first int, last int")
 
 
 def _spread(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -129,8 +137,8 @@ def _spread(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(first - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def _row(part: int, seeds, docs, starts, lengths, windows) -> pd.DataFrame:
-    return pd.DataFrame({"part": [part], "seeds": [seeds], "docs": [docs], "starts": [starts], "lengths": [lengths], "windows": [windows]})
+def _row(part: int, seeds, docs, texts, starts, lengths, windows) -> pd.DataFrame:
+    return pd.DataFrame({"part": [part], "seeds": [seeds], "docs": [docs], "texts": [texts], "starts": [starts], "lengths": [lengths], "windows": [windows]})
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, parts: int | None = None) -> DataFrame:
@@ -139,14 +147,15 @@ def remove_repeats(docs: DataFrame, window: int = 20, parts: int | None = None)
     Words are runs without ASCII white space. "Earlier" means a smaller doc_id, or an earlier
     place in the same document; all windows are judged on the input. Returns doc_id, n_words,
     n_removed and `kept_text`, the other words joined by one space. Null, empty and short texts
-    lose nothing. `parts` sets how many tasks compare passages; by default the session's number
+    lose nothing. Rows equal in doc_id and text are judged as one, and each gets its result. `parts` sets how many tasks compare passages; by default the session's number
     of shuffle partitions. Windows are compared by 96 bits of hash.
     """
     if window < _SEED_WORDS:
         raise ValueError(f"window must be at least {_SEED_WORDS} words")
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     repeats = repeated_windows(docs, window, parts)
-    by_doc = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    by_doc = repeats.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -163,5 +172,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, parts: int | None = None)
                 rows.append((doc_id, n, n - len(words), b" ".join(words).decode()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    whole = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return whole.join(by_doc, "doc_id", "left").mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    whole = docs.select("doc_id", "text_hash", F.col("text").cast("binary").alias("text"))
+    return whole.join(by_doc, ["doc_id", "text_hash"], "left").mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept_text string")

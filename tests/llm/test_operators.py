@@ -123,6 +123,15 @@ def test_repeats_match_brute_force(docs):
     assert {r.doc_id: r.kept_text for r in substring_dedup.remove_repeats(docs, parts=3).collect()} == expected
 
 
+def test_rows_that_repeat_an_id_keep_their_text(spark):
+    one, two = _words(40, 1), _words(50, 2)
+    rows = [(1, one), (1, one), (1, two), (2, one + " end")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 4):  # copies in one batch, and in several
+        got = substring_dedup.remove_repeats(frame.repartition(parts), parts=3).collect()
+        assert sorted((r.doc_id, r.kept_text) for r in got) == sorted([(1, one), (1, one), (1, two), (2, "end")])
+
+
 def test_packing_gives_every_token_back(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
