@@ -67,8 +67,8 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
     """Runs (doc_id, text_hash, first, last) of window starts whose words occur earlier in the corpus.
 
     Seeds are winnowed anchors: consecutive windows with one anchor travel as one run, to the
-    part of the anchor. There runs with equal anchors meet and are extended over their windows
-    to both sides; every window but its earliest occurrence is a repeat. Of the copies that
+    part of the anchor. There the hashes of all their windows are compared, which needs no pairs
+    of documents; every window but its earliest occurrence is a repeat. Of the copies that
     one batch of rows holds only the earliest travels, so a passage shared by very many
     documents never piles up in one part. Rows equal in doc_id and text count as one.
     """
