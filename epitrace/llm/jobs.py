@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, exact_dedup, html_extraction, licenses, packing, sharding, simhash_dedup, substring_dedup, toxicity
+from . import decontamination, exact_dedup, html_extraction, licenses, packing, sharding, simhash_dedup, substring_dedup, toxicity, whitening
 
 TOXIC_FROM = 0.3
 
@@ -82,6 +82,23 @@ def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings on their 16 main components, one row for each vector and component."""
+    rows, model = whitening.whiten(_table(spark, root, "embeddings"), components=16)
+    shares = [] if model is None else model.explained.tolist()
+    return rows.select(
+        "vec_id", F.posexplode("whitened").alias("at", "value"), F.col("deviation").cast("long").alias("deviation")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.centre.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(shares).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, trained on their labels, doesn't reject."""
     model = toxicity.train_toxicity(docs, _table(spark, root, "labels").where(~held_out()))
