@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, exact_dedup, html_extraction, licenses, packing, sharding, simhash_dedup, substring_dedup, toxicity, whitening
+from . import decontamination, exact_dedup, html_extraction, licenses, ngram_scores, packing, sharding, simhash_dedup, substring_dedup, toxicity, whitening
 
 TOXIC_FROM = 0.3
 
@@ -82,6 +82,13 @@ def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def score_fluency(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a language model trained on six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = _table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return ngram_scores.score_texts(docs)
+
+
 def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The embeddings on their 16 main components, one row for each vector and component."""
     rows, model = whitening.whiten(_table(spark, root, "embeddings"), components=16)
