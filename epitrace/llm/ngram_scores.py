@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +29,8 @@ from .storage import stored
 BLOCK_BYTES = 8 << 20
 #: Bytes of text for each shard of the model.
 SHARD_BYTES = 16 << 20
+#: Bits of a context's hash that are kept, so that texts of any size confuse few contexts.
+KEY_BITS = 50
 #: A context seen more often has its successors dealt out over several shards.
 SPREAD = 1 << 17
 START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -166,10 +168,11 @@ class Positions:
         contexts, words, seen = contexts[asked], self.words[asked], seen[asked]
         contexts = _mixed(contexts, (words >> np.uint64(32)) % (1 + seen // SPREAD).astype(np.uint64))
         words = words.astype(np.uint32)
-        order = _order(contexts, words)
-        first = _runs(contexts[order], words[order])
+        keys = contexts >> np.uint64(64 - KEY_BITS)
+        order = _order(keys, words)
+        first = _runs(keys[order], words[order])
         one = order[first]
-        return asked[order], first, _shard(contexts[one], self.shards), contexts[one], words[one], seen[one]
+        return asked[order], first, _shard(contexts[one], self.shards), keys[one], words[one], seen[one]
 
     def _learn(self, answers: list[dict]) -> None:
         """Take in the answers for the next order."""
@@ -227,11 +230,11 @@ def answer_shard(level: int, strength: float, last: bool, rows: list[dict]) -> I
         seen = np.concatenate([np.repeat(unpacked(r["seen"], np.int64), f) for r, f in zip(rows, followers, strict=True)])[at]
         shorter = 10.0 ** from_code(np.concatenate([unpacked(r["shorter"], np.uint16) for r in rows])[at])
         smoothed = to_code(np.log10((times + strength * shorter) / (seen + strength)))
-        trie = TrieLevel(keys[at][trained] >> np.uint64(12), words[at][trained], smoothed[trained])
+        trie = TrieLevel(keys[at][trained], words[at][trained], smoothed[trained])
     ends = np.cumsum([len(c) for c in contexts])
     for i, (row, end) in enumerate(zip(rows, ends, strict=True)):
         part = slice(end - len(contexts[i]), end)
-        codes_here = codes[part] if level == 1 else trie.codes_of(contexts[i] >> np.uint64(12), words[part])
+        codes_here = codes[part] if level == 1 else trie.codes_of(contexts[i], words[part])
         counts_here = totals[part] * 0 if last else totals[part]
         yield {
             "level": level, "shard": row["shard"], "block": row["block"], "codes": packed(codes_here), "counts": packed(counts_here),
@@ -264,16 +267,17 @@ def score_texts(docs: DataFrame, order: int = 3, strength: float = 200.0) -> Dat
     which happens about once in four billion pairs. An empty table gives an empty result; without
     training texts both scores are those of unknown words.
     """
-    blocks = stored(read_blocks(docs), "text-blocks")
-    bytes_of_text = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + bytes_of_text // SHARD_BYTES
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards, parts = 1 + size // SHARD_BYTES, 1 + size // (2 * BLOCK_BYTES)
+    # Kept where they are for all rounds: only answers travel. A lost executor's blocks are read again.
+    blocks = read_blocks(docs).repartition(parts, "block").persist(StorageLevel.DISK_ONLY)
     answers, totals = None, None
 
     def with_answers() -> DataFrame:
         if answers is None:
             return blocks
-        each = answers.groupBy(F.col("block").alias("of")).agg(F.collect_list(F.struct("level", "shard", "codes", "counts")).alias("answers"))
-        return blocks.join(each, F.col("block") == F.col("of"), "left").drop("of")
+        each = answers.select(F.col("block").alias("of"), F.struct("level", "shard", "codes", "counts").alias("answer")).repartition(parts, "of")
+        return blocks.join(each.groupBy("of").agg(F.collect_list("answer").alias("answers")).hint("merge"), F.col("block") == F.col("of"), "left").drop("of")
 
     for level in range(1, order + 1):
         known, last = totals, level == order and level > 1
@@ -301,4 +305,7 @@ def score_texts(docs: DataFrame, order: int = 3, strength: float = 200.0) -> Dat
                            pa.array(np.full(len(at.first), totals[0])), add(at.once[at.ids]), add(at.score)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return with_answers().mapInArrow(finish, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    scores = stored(with_answers().mapInArrow(finish, kinds), "text-scores")
+    blocks.unpersist()
+    return scores
