@@ -27,7 +27,6 @@ REGISTRY_COLUMNS = SHEET_COLUMNS + [
 ]
 MEASUREMENT_DOMAIN = "measurement"
 # Clinical domains whose day-level 0/1 flags arrive in the domain facts table.
-FLAG_DOMAINS = ("condition", "observation", "drug", "procedure", "device", "vaccine")
 
 
 def _is_current():
@@ -242,11 +241,14 @@ def expand_sets_by_id(registry: DataFrame, members: DataFrame) -> DataFrame:
     return _one_row_per_mapping(by_id.unionByName(by_name))
 
 
-def measurement_concept_map(registry: DataFrame, members: DataFrame, config: StudyConfig) -> DataFrame:
-    """Concept map of the registry's measurement rows (domain contains 'measurement')."""
-    labs = registry.where(F.col("domain").contains(MEASUREMENT_DOMAIN))
+def study_concepts(registry: DataFrame, members: DataFrame, config: StudyConfig) -> DataFrame:
+    """Concept maps of two uses: ``lab`` for the registry's measurement rows (domain contains
+    'measurement') and ``result`` for the positive and negative result sets, whatever their domain."""
     expand = expand_sets_by_id if config.concept_map_by_id else expand_sets_by_name
-    return expand(labs, members)
+    uses = {"lab": F.col("domain").contains(MEASUREMENT_DOMAIN),
+            "result": F.col("indicator_prefix").isin(config.positive_prefix, config.negative_prefix)}
+    lab, result = (expand(registry.where(rows), members).withColumn("use", F.lit(use)) for use, rows in uses.items())
+    return lab.unionByName(result)
 
 
 def unit_names(canonical: DataFrame) -> DataFrame:
@@ -308,15 +310,13 @@ class RegistryLayout:
     def domain_prefixes(self) -> list[str]:
         """Day-level flags from the non-lab clinical domains.
 
-        A row counts when its domain text names a flag domain (case-sensitive)
-        and not the lab domain. Sets without a current version have no members
-        to flag, and the diagnosis that defines the index event is carried by
-        the index dates instead of a daily flag.
+        A row counts when its domain text doesn't name the lab domain in any spelling.
+        Sets without a current version have no members to flag, and the diagnosis that
+        defines the index event is carried by the index dates instead of a daily flag.
         """
         return _ordered_unique(
             r["indicator_prefix"] for r in self.rows
-            if not self._is_measurement(r)
-            and any(d in (r["domain"] or "") for d in FLAG_DOMAINS)
+            if MEASUREMENT_DOMAIN not in (r["domain"] or "").lower()
             and r["codeset_id"] is not None
             and r["indicator_prefix"] != self.config.diagnosis_prefix
         )

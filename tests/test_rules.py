@@ -266,3 +266,31 @@ def test_summary_test_columns_in_both_modes(spark):
     literal = [p.output_column for p in Study(spark, data_dir("sf0.001"), LEGACY).phase_columns]
     assert "PCR_AG_Pos_before_or_day_of_covid_indicator" in fixed
     assert not [c for c in literal if c.startswith(("PCR_AG_", "Antibody_"))]
+
+
+def _registry_row(prefix: str, domain: str, codeset_id: int | None = 1, name: str | None = None) -> dict:
+    return {"concept_set_name": name or prefix.lower(), "indicator_prefix": prefix, "domain": domain, "codeset_id": codeset_id,
+            "is_qual": 0, "harmonized_flag": 0, "lower_bound": None, "upper_bound": None, "pre_during_post": "pre"}
+
+
+def test_flag_columns_of_any_domain_but_labs():
+    from epitrace.operators.concepts import RegistryLayout
+
+    rows = [_registry_row("A", "Condition"), _registry_row("B", "social history"), _registry_row("C", "procedure, Measurement"),
+            _registry_row("D", "drug", codeset_id=None), _registry_row("COVID_DX", "condition"), _registry_row("E", "measurement")]
+    assert RegistryLayout(tuple(rows), StudyConfig()).domain_prefixes == ["A", "B"]
+
+
+def test_result_sets_count_in_any_domain(spark):
+    from epitrace.operators import concepts as K
+
+    registry = spark.createDataFrame(
+        [("tests", "PCR_AG", "measurement", 1, 1), ("found", "Pos_Value", "observation", 2, 1), ("other", "X", "observation", 3, 0)],
+        "concept_set_name string, indicator_prefix string, domain string, codeset_id long, is_qual int",
+    ).selectExpr("*", "0 AS harmonized_flag", "CAST(NULL AS DOUBLE) AS lower_bound", "CAST(NULL AS DOUBLE) AS upper_bound")
+    members = spark.createDataFrame([(1, "tests", True, 10), (2, "found", True, 20), (3, "other", True, 30)],
+                                    "codeset_id long, concept_set_name string, is_most_recent_version boolean, concept_id long")
+    concepts = K.study_concepts(registry, members, StudyConfig())
+    assert sorted((r.use, r.concept_id) for r in concepts.collect()) == [("lab", 10), ("result", 20)]
+    codes = L.result_codes(concepts.where("use = 'result'"), StudyConfig()).collect()
+    assert [tuple(r) for r in codes] == [(20, 1, 0)]
