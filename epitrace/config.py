@@ -51,6 +51,9 @@ class StudyConfig:
 
     # Reinfection wait and early-death window, in days after the index date.
     window_days: int = 60
+    # Index events and windows that the comparison of study settings runs through.
+    compared_events: tuple[str, ...] = ("earliest", "lab", "diagnosis")
+    compared_windows: tuple[int, ...] = (30, 60, 90)
     # Rounded BMI at or above this value counts as obesity.
     obesity_bmi: float = 30.0
 

@@ -6,9 +6,15 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitrace.config import StudyConfig
+from epitrace.functions.dates import age_in_years
 from epitrace.functions.rows import number_within
-from epitrace.operators.cohort import INDEX_DATE
+from epitrace.operators import summary as S
+from epitrace.operators.cohort import INDEX_COLUMNS, INDEX_DATE
+from epitrace.operators.timeline import DEATH
 
+#: The cohort column that each choice of index event takes its date from.
+INDEX_CHOICES = {"earliest": INDEX_DATE, "lab": INDEX_COLUMNS[0], "diagnosis": INDEX_COLUMNS[1]}
 OFFSET = "earliest_index_minus_visit_start_date"
 
 
@@ -160,3 +166,78 @@ def severity_risk_factors(summary: DataFrame, penalty: float = 0.005) -> DataFra
                 break
         rows = list(zip(terms, np.exp(b).tolist(), strict=True))
     return summary.sparkSession.createDataFrame(rows, "term string, odds_ratio double")
+
+
+def setting_landmarks(facts: DataFrame, columns: list[S.PhaseColumn], events: tuple[str, ...],
+                      config: StudyConfig) -> DataFrame:
+    """Per person the days from which the outcomes of every study setting follow.
+
+    The first vaccine dose and the last positive test settle "a dose up to the index date" and
+    "a positive test after the window" for all settings; a death needs its first day after each
+    index date. So one aggregate over the timeline serves all settings. Organ support during
+    the first hospital stays doesn't depend on the setting.
+    """
+    support = [c for c in columns if c.phase.startswith("during") and c.source_column in (config.ecmo_prefix, config.imv_prefix)]
+    day_of = lambda name: F.when(F.col(name) == 1, F.col("date")) if name in facts.columns else F.lit(None).cast("date")
+    return facts.groupBy("person_id").agg(
+        F.min(day_of(config.vaccine_prefix)).alias("first_dose"),
+        F.max(day_of(config.reinfection_column)).alias("last_positive"),
+        *[F.min(F.when(F.col("date") > F.col(INDEX_CHOICES[e]), day_of(DEATH))).alias(f"death_after_{e}") for e in events],
+        *S.phase_aggregates(support, ["during_strong", "during_weak"]),
+    )
+
+
+def outcomes_by_setting(cohort: DataFrame, facts: DataFrame, encounters: DataFrame, episodes: DataFrame,
+                        columns: list[S.PhaseColumn], events: tuple[str, ...], windows: tuple[int, ...],
+                        config: StudyConfig) -> DataFrame:
+    """Patients and their outcomes for each index event, window and severity class.
+
+    A setting holds the cohort persons who have its index date. Settings are rows that are
+    added when each person has one row, so the event tables are read once for all of them.
+    """
+    dates = cohort.select("person_id", "date_of_birth", *INDEX_COLUMNS)
+    visits = encounters.join(dates, "person_id").groupBy("person_id").agg(*[
+        F.count(F.when(F.col("visit_start_date") < F.col(INDEX_CHOICES[e]), 1)).alias(f"visits_before_{e}") for e in events])
+    persons = (
+        dates.join(setting_landmarks(facts, columns, events, config), "person_id", "left")
+        .join(visits, "person_id", "left").join(episodes, "person_id", "left")
+    )
+    by_event = F.explode(F.array(*[
+        F.struct(F.lit(e).alias("index_event"), F.col(INDEX_CHOICES[e]).alias("index"),
+                 F.col(f"death_after_{e}").alias("death"), F.coalesce(f"visits_before_{e}", F.lit(0)).alias("visits"))
+        for e in events]))
+    rows = persons.select("*", by_event.alias("s")).where(F.col("s.index").isNotNull()).select(
+        "*", F.explode(F.lit(list(windows)).cast("array<int>")).alias("window_days"))
+    dead = F.when(F.datediff("s.death", "s.index") < F.col("window_days"), 1).otherwise(0)
+    rows = rows.withColumn("death_within_specified_window_post_covid", dead)
+    return rows.groupBy("s.index_event", "window_days", S.severity_type(rows, config).alias("Severity_Type")).agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.avg(age_in_years(F.col("s.index"), F.col("date_of_birth"))).alias("mean_age"),
+        F.sum("s.visits").alias("visits_before"),
+        F.count(F.when(F.col("first_dose") <= F.col("s.index"), 1)).alias("vaccinated_before"),
+        F.count(F.when(F.datediff("last_positive", "s.index") > F.col("window_days"), 1)).alias("reinfected"),
+    )
+
+
+def infections(cohort: DataFrame, facts: DataFrame, config: StudyConfig) -> DataFrame:
+    """Every infection of each cohort person, numbered by date.
+
+    The first is on the index date. A positive day more than the window after the last counted
+    infection is the next one; the days between don't count and don't prolong the wait. A fold
+    over the person's sorted positive days keeps the list; a person has at most one day row for
+    each calendar day.
+    """
+    day_of = lambda name: F.when(F.col(name) == 1, F.col("date")) if name in facts.columns else F.lit(None).cast("date")
+    days = facts.groupBy("person_id").agg(
+        F.sort_array(F.collect_list(day_of(config.reinfection_column))).alias("positive"),
+        F.sort_array(F.collect_list(day_of(config.vaccine_prefix))).alias("doses"))
+    late = lambda found, day: F.datediff(day, F.element_at(found, -1)) > config.window_days
+    counted = F.aggregate(
+        F.coalesce("positive", F.array().cast("array<date>")), F.array(INDEX_DATE),
+        lambda found, day: F.when(late(found, day), F.array_append(found, day)).otherwise(found))
+    found = cohort.select("person_id", INDEX_DATE).join(days, "person_id", "left").select("*", counted.alias("found"))
+    before = F.when(F.col("at") > 0, F.get("found", F.col("at") - 1))
+    doses = F.size(F.filter(F.coalesce("doses", F.array().cast("array<date>")), lambda day: day <= F.col("date")))
+    return found.select("*", F.posexplode("found").alias("at", "date")).select(
+        "person_id", (F.col("at") + 1).alias("infection_number"), "date",
+        F.datediff("date", before).alias("days_since_previous"), doses.cast("long").alias("vaccine_doses_before"))

@@ -340,3 +340,15 @@ def reinfection_by_month(reinfections: DataFrame, cohort: DataFrame) -> DataFram
         F.max("_total").cast("bigint").alias("reinfections"),
         F.min("days").cast("int").alias("median_days_after_index"),
     )
+
+
+def summary_changes(before: DataFrame, after: DataFrame, unit_prefixes: list[str]) -> DataFrame:
+    """What became of each person of the later of two patient summaries.
+
+    NULL equals NULL. The unit lists are the same on every row and aren't compared.
+    """
+    compared = [c for c in after.columns if c not in {"person_id", *(f"{p}_unit" for p in unit_prefixes)}]
+    earlier = before.select(F.col("person_id").alias("known"), F.struct(*compared).alias("earlier"))
+    status = F.when(F.col("known").isNull(), "new").when(F.struct(*compared) == F.col("earlier"), "unchanged").otherwise("changed")
+    return after.join(earlier, F.col("person_id") == F.col("known"), "left").select(
+        "person_id", status.alias("status"), F.col("earlier.Severity_Type").alias("previous_severity"), "Severity_Type")

@@ -81,9 +81,17 @@ class Study:
                                          self.t("concept_set_members"), drop_repeated=self.config.legacy_rules)
 
     @cached_property
-    def lab_concept_map(self) -> DataFrame:
+    def concepts(self) -> DataFrame:
         # Stored, so that Spark knows how small it is.
-        return self._reused(K.measurement_concept_map(self.registry, self.t("concept_set_members"), self.config))
+        return self._reused(K.study_concepts(self.registry, self.t("concept_set_members"), self.config))
+
+    @cached_property
+    def lab_concept_map(self) -> DataFrame:
+        return self.concepts.where("use = 'lab'").drop("use")
+
+    @cached_property
+    def result_concept_map(self) -> DataFrame:
+        return self.concepts.where("use = 'result'").drop("use")
 
     # ------------------------------------------------------------ cohort
 
@@ -145,7 +153,7 @@ class Study:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return L.classify_results(self.tagged, self.lab_concept_map, self.config)
+        return L.classify_results(self.tagged, self.result_concept_map, self.config)
 
     @cached_property
     def qualitative_facts(self) -> DataFrame:
@@ -187,7 +195,7 @@ class Study:
 
     @cached_property
     def lab_codes(self) -> DataFrame:
-        return L.result_codes(self.lab_concept_map, self.config)
+        return L.result_codes(self.result_concept_map, self.config)
 
     def lab_day_rows(self, persons: DataFrame | None) -> DataFrame:
         tagged = L.tag_measurements(self.t("measurement"), self.lab_concept_map, self.unit_names, persons)
@@ -278,6 +286,12 @@ class Study:
 
     # ------------------------------------------------------------ outcomes
 
+    @cached_property
+    def outcomes_by_setting(self) -> DataFrame:
+        events, windows = self.config.compared_events, self.config.compared_windows
+        return O.outcomes_by_setting(self.cohort, self.day_facts, self.encounters, self.episodes,
+                                     self.phase_columns, events, windows, self.config)
+
     @cached_property
     def matched_controls(self) -> DataFrame:
         confirmed = C.index_date(self.events, self.persons)

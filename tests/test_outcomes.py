@@ -135,3 +135,32 @@ def test_risk_factors_minimise_the_penalised_loss(spark):
     slope = x.T @ (1 / (1 + np.exp(-x @ b)) - y) / len(y) + 0.01 * b * [0, 1, 1, 1]
     assert np.abs(slope).max() < 1e-6 and got["smoker"] == pytest.approx(0)
     assert O.severity_risk_factors(summary.where("Severity_Type = 'Mild_x'")).count() == 0
+
+
+def test_infections_restart_the_wait(spark):
+    cohort = spark.createDataFrame([(1, INDEX), (2, INDEX)], f"person_id long, {C.INDEX_DATE} date")
+    positive, doses = (-5, 50, 70, 120, 131), (-9, 0, 100)
+    rows = [(1, day(n), int(n in positive), int(n in doses)) for n in sorted({*positive, *doses, 400})]
+    facts = spark.createDataFrame(rows, "person_id long, date date, PCR_AG_Pos int, had_vaccine_administered int")
+    got = sorted(map(tuple, O.infections(cohort, facts, StudyConfig()).collect()))
+    assert got == [(1, 1, day(0), None, 2), (1, 2, day(70), 70, 2), (1, 3, day(131), 61, 3), (2, 1, day(0), None, 0)]
+
+
+def test_outcomes_follow_each_setting(spark):
+    lab, diagnosis, first = C.INDEX_COLUMNS[:2] + [C.INDEX_DATE]
+    dates = {1: (day(40), day(0), day(0)), 2: (None, day(0), day(0))}
+    cohort = spark.createDataFrame([(i, dt.date(1981, 3, 20), *d) for i, d in dates.items()],
+                                   f"person_id long, date_of_birth date, {lab} date, {diagnosis} date, {first} date")
+    facts = spark.createDataFrame(
+        [(1, day(20), 1, 0, 0), (1, day(95), 0, 1, 0), (1, day(99), 0, 0, 1), (2, day(-1), 1, 0, 0)],
+        "person_id long, date date, had_vaccine_administered int, PCR_AG_Pos int, COVID_patient_death int",
+    ).join(cohort.drop("date_of_birth"), "person_id")
+    encounters = spark.createDataFrame([(1, day(-3)), (1, day(0)), (1, day(30))], "person_id long, visit_start_date date")
+    episodes = spark.createDataFrame([], "person_id long, " + ", ".join(f"{d} date" for d in EPISODE_DATES))
+    rows = O.outcomes_by_setting(cohort, facts, encounters, episodes, [], ("earliest", "lab"), (30, 90), StudyConfig()).collect()
+    mild, dead = "Mild_No_ED_or_Hosp_around_COVID_index", "Death_within_n_days_after_COVID_index"
+    got = {(r.index_event, r.window_days, r.Severity_Type): tuple(r)[3:] for r in rows}
+    assert got == {  # patients, mean age, visits before, vaccinated before, reinfected
+        ("earliest", 30, mild): (2, 39.0, 1, 1, 1), ("earliest", 90, mild): (2, 39.0, 1, 1, 1),
+        ("lab", 30, mild): (1, 40.0, 3, 1, 1), ("lab", 90, dead): (1, 40.0, 3, 1, 0),
+    }
