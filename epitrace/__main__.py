@@ -18,7 +18,7 @@ from epitrace.config import StudyConfig
 from epitrace.plans import jobs
 from epitrace.plans.build import build_fact_tables
 from epitrace.session import build_session
-from epitrace.sources.sinks import write_table
+from epitrace.sources.versions import ResultStore
 
 
 def study_config(settings: list[str]) -> StudyConfig:
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     build = sub.add_parser("build", help="run the whole chain, storing every node")
     build.add_argument("input_dir")
     build.add_argument("output_dir")
-    one = sub.add_parser("job", help="compute one named result and write it as Parquet")
+    one = sub.add_parser("job", help="compute one named result and publish it below the output folder")
     one.add_argument("name")
     one.add_argument("input_dir")
     one.add_argument("output_dir")
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
             print(name, df.count())
     elif args.command == "job":
         fn = getattr(jobs, args.name, None) or getattr(jobs, f"{args.name}_job")
-        write_table(fn(spark, args.input_dir, config), args.output_dir)
+        print(ResultStore(spark, args.output_dir).publish(args.name, fn(spark, args.input_dir, config)).count())
     else:
         jobs.validate_inputs(spark, args.input_dir).show(truncate=False)
 

@@ -7,6 +7,7 @@ nodes or a projection of it; ``config`` changes the study's settings.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -469,6 +470,17 @@ def severity_risk_factors(spark: SparkSession, root: str, config: StudyConfig |
     return O.severity_risk_factors(Study(spark, root, config).patient_summary)
 
 
+def outcomes_by_study_setting(spark: SparkSession, root: str, config: StudyConfig | None = None) -> DataFrame:
+    """How outcomes depend on the choice of index event and time window."""
+    return Study(spark, root, config).outcomes_by_setting
+
+
+def infections(spark: SparkSession, root: str, config: StudyConfig | None = None) -> DataFrame:
+    """Every infection of each patient with its number and the vaccine doses before it."""
+    s = Study(spark, root, config)
+    return O.infections(s.cohort, s.day_facts, s.config)
+
+
 # ---------------------------------------------------------------- inputs and pipeline
 
 
@@ -485,3 +497,10 @@ def build_fact_tables(spark: SparkSession, root: str, config: StudyConfig | None
     """Run the whole chain, storing every result; list the stored tables and row counts."""
     from epitrace.plans.build import build_report
     return build_report(spark, root, config=config)
+
+
+def study_refresh(spark: SparkSession, root: str, config: StudyConfig | None = None,
+                  release_date: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Whose results change when the events from ``release_date`` on are added to the study."""
+    from epitrace.plans.build import refresh_summary
+    return refresh_summary(spark, root, release_date, new_run_folder(spark, "study-refresh"), config)

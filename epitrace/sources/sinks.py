@@ -1,10 +1,9 @@
-"""Storing results.
+"""Storing results that only one run needs.
 
-Each job's result is written as Parquet, replacing any earlier version, and read
-back by later jobs, so a lost executor costs at most the current job and every
-later job starts from a short plan. Stored results go to a shared folder: the
-caller's output folder, or else the cluster's checkpoint folder
-(``spark.checkpoint.dir``) or the session's warehouse.
+They are written as Parquet and read back by later steps, so a lost executor costs at most
+the current step and every later one starts from a short plan. They go to fresh folders below
+the cluster's checkpoint folder (``spark.checkpoint.dir``) or the session's warehouse.
+Results that outlive a run have names and versions: see :mod:`epitrace.sources.versions`.
 """
 
 from __future__ import annotations
@@ -27,14 +26,9 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier version."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the stored table, cutting the lineage."""
-    write_table(df, path)
+    """Write ``df`` to the new folder ``path`` and return the stored table, cutting the lineage."""
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from epitrace.config import StudyConfig
 from epitrace.operators import cohort as C
-from epitrace.sources.sinks import write_table
+from epitrace.sources.versions import ResultStore
 from epitrace.sources.tables import Tables
 from epitrace.streaming.streams import read_latest, run_to_end, stream_table, table_exists, write_version
 
@@ -55,7 +55,6 @@ def run_index_date_stream(spark: SparkSession, root: str, out_dir: str,
         F.min(F.when(F.col("event_kind") == "diagnosis", F.col("event_date"))).alias(C.INDEX_COLUMNS[1]),
     )
     index_path = os.path.join(out_dir, INDEX_TABLE)
-    cases_path = os.path.join(out_dir, NEW_CASES_TABLE)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         index = changed.select("person_id", *C.INDEX_COLUMNS[:2],
@@ -64,4 +63,4 @@ def run_index_date_stream(spark: SparkSession, root: str, out_dir: str,
 
     run_to_end(firsts, os.path.join(out_dir, "_progress", "index_date"), publish)
     if table_exists(spark, index_path):
-        write_table(new_cases_by_day(read_index_table(spark, out_dir)), cases_path)
+        ResultStore(spark, out_dir).publish(NEW_CASES_TABLE, new_cases_by_day(read_index_table(spark, out_dir)))

@@ -81,7 +81,7 @@ def test_index_date_stream_restarts_and_takes_late_rows(spark, split_root):
     run_index_date_stream(spark, root, out)
     assert _rows(read_index_table(spark, out)) == _rows(final)
 
-    cases = spark.read.parquet(os.path.join(out, NEW_CASES_TABLE))
+    cases = read_result(spark, out, NEW_CASES_TABLE)
     assert cases.agg(F.sum("new_patients")).first()[0] == final.count()
 
 
