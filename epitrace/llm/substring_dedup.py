@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 _SEED_WORDS = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_RUNS = "part int, seeds array<long>, docs array<long>, texts array<long>, starts array<int>, lengths array<int>, windows array<int>"
+_RUNS = "part int, seeds array<long>, docs array<long>, texts array<int>, starts array<int>, lengths array<int>, windows array<long>"
+#: Words that are compared at once before they are sent.
+SLICE_WORDS = 1_000_000
+#: Windows that one task should compare.
+PART_WINDOWS = 2_000_000
+#: Documents that are looked through for anchors of very many windows.
+SAMPLE_DOCS = 20_000
 
 
 class _Hashes(dict):
@@ -52,10 +58,10 @@ def seeds_and_windows(words: np.ndarray, window: int) -> tuple[np.ndarray, np.nd
 
 
 def _ranges(docs: np.ndarray, texts: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
-    """Window starts, sorted within texts, as runs (doc_id, text_hash, first, last)."""
+    """Window starts, sorted within texts, as runs (doc_id, text_key, first, last)."""
     new = _breaks(docs, texts, starts) if len(docs) else np.empty(0, int)
     ends = np.append(new[1:], len(docs)) - 1 if len(docs) else new
-    return pd.DataFrame({"doc_id": docs[new], "text_hash": texts[new], "first": starts[new], "last": starts[ends]})
+    return pd.DataFrame({"doc_id": docs[new], "text_key": texts[new], "first": starts[new], "last": starts[ends]})
 
 
 def _breaks(docs: np.ndarray, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -63,50 +69,94 @@ def _breaks(docs: np.ndarray, texts: np.ndarray, starts: np.ndarray) -> np.ndarr
     return np.flatnonzero(np.concatenate([[True], (np.diff(docs) != 0) | (np.diff(texts) != 0) | (np.diff(starts) != 1)]))
 
 
+def _slices(batch: pd.DataFrame, window: int, memo: _Hashes) -> Iterator[tuple[np.ndarray, ...]]:
+    """All windows of a batch, some texts at a time: doc_id, text key, start, anchor, window hash."""
+    found, held = [], 0
+    for doc_id, key, text in batch.drop_duplicates(["doc_id", "text_key"])[["doc_id", "text_key", "text"]].itertuples(index=False):
+        words = (text or b"").split()
+        if len(words) < window:
+            continue
+        anchors, whole = seeds_and_windows(np.fromiter(map(memo.__getitem__, words), np.uint64, len(words)), window)
+        count = len(whole)
+        found.append((np.full(count, doc_id), np.full(count, key, np.int32), np.arange(count, dtype=np.int32), anchors, whole))
+        held += count
+        if held >= SLICE_WORDS:
+            yield tuple(map(np.concatenate, zip(*found, strict=True)))
+            found, held = [], 0
+    if found:
+        yield tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def frequent_anchors(docs: DataFrame, window: int) -> dict[int, int]:
+    """Over how many parts the windows of each very frequent anchor are to be dealt.
+
+    Estimated from a sample of documents, so the answer is small at any size of the corpus. It
+    decides only where windows are compared.
+    """
+    total = docs.count()
+    every = 1 + total // SAMPLE_DOCS
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        memo = _Hashes()
+        for batch in batches:
+            for *_, anchor, whole in _slices(batch, window, memo):
+                anchors, times = np.unique(anchor[np.unique(whole, return_index=True)[1]], return_counts=True)
+                often = times > 1
+                yield pd.DataFrame({"anchor": anchors[often].view(np.int64), "times": times[often]})
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(every)) == 0)
+    counts = sample.mapInPandas(count, "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times"))
+    rows = counts.where(F.col("times") * every > PART_WINDOWS // 4).collect()
+    return {r["anchor"] % 2**64: 1 + 8 * r["times"] * every // PART_WINDOWS for r in rows}
+
+
 def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
-    """Runs (doc_id, text_hash, first, last) of window starts whose words occur earlier in the corpus.
+    """Runs (doc_id, text_key, first, last) of window starts whose words occur earlier in the corpus.
 
     Seeds are winnowed anchors: consecutive windows with one anchor travel as one run, to the
     part of the anchor. There the hashes of all their windows are compared, which needs no pairs
     of documents; every window but its earliest occurrence is a repeat. Of the copies that
-    one batch of rows holds only the earliest travels, so a passage shared by very many
-    documents never piles up in one part. Rows equal in doc_id and text count as one.
+    one slice of rows holds only the earliest travels, so a passage shared by very many
+    documents never piles up in one part. The windows of an anchor that very many different
+    passages share are dealt over several parts by their own hash. Rows equal in doc_id and
+    text count as one.
     """
+    spread = frequent_anchors(docs, window)
+    frequent = np.array(sorted(spread), np.uint64)
+    shares = np.array([spread[int(a)] for a in frequent], np.uint64)
+
+    def dealt(anchor: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """The part of each window."""
+        turn = np.zeros(len(anchor), np.uint64)
+        if len(frequent):
+            at = np.minimum(np.searchsorted(frequent, anchor), len(frequent) - 1)
+            hot = frequent[at] == anchor
+            turn[hot] = (whole[hot] >> np.uint64(20)) % shares[at[hot]]
+        return ((anchor + turn) % np.uint64(parts)).astype(np.int64)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo = _Hashes()
         for batch in batches:
-            found = []
-            for doc_id, text_hash, text in batch.drop_duplicates(["doc_id", "text_hash"])[["doc_id", "text_hash", "text"]].itertuples(index=False):
-                words = (text or b"").split()
-                if len(words) >= window:
-                    hashes = np.fromiter(map(memo.__getitem__, words), np.uint64, len(words))
-                    anchors, whole = seeds_and_windows(hashes, window)
-                    found.append((np.full(len(whole), doc_id), np.full(len(whole), text_hash), np.arange(len(whole), dtype=np.int32), anchors, whole))
-            if not found:
-                continue
-            doc, text, start, anchor, whole = map(np.concatenate, zip(*found, strict=True))
-            del found
-            order = np.lexsort((start, text, doc, whole))
-            again = np.zeros(len(whole), bool)
-            again[order[1:]] = (whole[order[1:]] == whole[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
-            local = np.flatnonzero(again)
-            local = local[np.lexsort((start[local], text[local], doc[local]))]
-            if len(local):
-                yield _row(int(doc[local[0]]) % parts, [], doc[local], text[local], start[local], [], [])
-            first = np.flatnonzero(~again)
-            doc, text, start, anchor, whole = doc[first], text[first], start[first], anchor[first], whole[first]
-            new = np.union1d(_breaks(doc, text, start), np.flatnonzero(np.diff(anchor)) + 1)
-            lengths = np.diff(np.append(new, len(whole)))
-            part = (anchor[new] % np.uint64(parts)).astype(np.int64)
-            short = (whole & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-            runs = np.argsort(part, kind="stable")
-            bounds = np.searchsorted(part[runs], np.arange(parts + 1))
-            for p in range(parts):
-                own = runs[bounds[p] : bounds[p + 1]]
-                if len(own):
-                    at = _spread(new[own], lengths[own])
-                    yield _row(p, anchor[new[own]].view(np.int64), doc[new[own]], text[new[own]], start[new[own]], lengths[own], short[at])
+            for doc, text, start, anchor, whole in _slices(batch, window, memo):
+                order = np.lexsort((start, text, doc, whole))
+                again = np.zeros(len(whole), bool)
+                again[order[1:]] = (whole[order[1:]] == whole[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
+                local = np.flatnonzero(again)
+                local = local[np.lexsort((start[local], text[local], doc[local]))]
+                if len(local):
+                    yield _row(int(doc[local[0]]) % parts, [], doc[local], text[local], start[local], [], [])
+                first = np.flatnonzero(~again)
+                doc, text, start, anchor, whole = doc[first], text[first], start[first], anchor[first], whole[first]
+                to = dealt(anchor, whole)
+                new = np.union1d(_breaks(doc, text, start), np.flatnonzero((np.diff(anchor) != 0) | (np.diff(to) != 0)) + 1)
+                lengths = np.diff(np.append(new, len(whole)))
+                runs = np.argsort(to[new], kind="stable")
+                bounds = np.searchsorted(to[new][runs], np.arange(parts + 1))
+                for p in range(parts):
+                    own = runs[bounds[p] : bounds[p + 1]]
+                    if len(own):
+                        at = _spread(new[own], lengths[own])
+                        yield _row(p, anchor[new[own]].view(np.int64), doc[new[own]], text[new[own]], start[new[own]], lengths[own], whole[at].view(np.int64))
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         known = rows["seeds"].map(len) == 0  # repeats found within a batch
@@ -118,17 +168,17 @@ def repeated_windows(docs: DataFrame, window: int, parts: int) -> DataFrame:
         lengths = np.concatenate(rows["lengths"].tolist()).astype(np.int64)
         within = _spread(np.zeros(len(lengths), np.int64), lengths)
         anchor, doc, text, start = (np.repeat(np.concatenate(rows[c].tolist()), lengths) for c in ("seeds", "docs", "texts", "starts"))
-        start, short = start + within, np.concatenate(rows["windows"].tolist())
-        order = np.lexsort((start, text, doc, short, anchor))
-        anchor, short, doc, text, start = (x[order] for x in (anchor, short, doc, text, start))
-        new = np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(short) != 0)])
+        start, whole = start + within, np.concatenate(rows["windows"].tolist())
+        order = np.lexsort((start, text, doc, whole, anchor))
+        anchor, whole, doc, text, start = (x[order] for x in (anchor, whole, doc, text, start))
+        new = np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(whole) != 0)])
         earliest = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         later = np.flatnonzero((doc != doc[earliest]) | (text != text[earliest]) | (start != start[earliest]))
         later = later[np.lexsort((start[later], text[later], doc[later]))]
         return _ranges(doc[later], text[later], start[later])
 
-    seeds = docs.select("doc_id", "text_hash", F.col("text").cast("binary").alias("text")).mapInPandas(send, _RUNS)
-    return seeds.groupBy("part").applyInPandas(meet, "doc_id long, text_hash long, first int, last int")
+    seeds = docs.select("doc_id", "text_key", F.col("text").cast("binary").alias("text")).mapInPandas(send, _RUNS)
+    return seeds.groupBy("part").applyInPandas(meet, "doc_id long, text_key int, first int, last int")
 
 
 def _spread(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -147,15 +197,18 @@ def remove_repeats(docs: DataFrame, window: int = 20, parts: int | None = None)
     Words are runs without ASCII white space. "Earlier" means a smaller doc_id, or an earlier
     place in the same document; all windows are judged on the input. Returns doc_id, n_words,
     n_removed and `kept_text`, the other words joined by one space. Null, empty and short texts
-    lose nothing. Rows equal in doc_id and text are judged as one, and each gets its result. `parts` sets how many tasks compare passages; by default the session's number
-    of shuffle partitions. Windows are compared by 96 bits of hash.
+    lose nothing. Rows equal in doc_id and text are judged as one, and each gets its result.
+    `parts` sets in how many groups passages are compared; by default it follows from the
+    bytes of text, so that no group outgrows a task. Windows are compared by 128 bits of hash.
     """
     if window < _SEED_WORDS:
         raise ValueError(f"window must be at least {_SEED_WORDS} words")
-    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    if parts is None:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        parts = 8 + size // (6 * PART_WINDOWS)
+    docs = docs.select("doc_id", "text", F.hash("text").alias("text_key"))
     repeats = repeated_windows(docs, window, parts)
-    by_doc = repeats.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    by_doc = repeats.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -172,5 +225,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, parts: int | None = None)
                 rows.append((doc_id, n, n - len(words), b" ".join(words).decode()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    whole = docs.select("doc_id", "text_hash", F.col("text").cast("binary").alias("text"))
-    return whole.join(by_doc, ["doc_id", "text_hash"], "left").mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    whole = docs.select("doc_id", "text_key", F.col("text").cast("binary").alias("text"))
+    return whole.join(by_doc, ["doc_id", "text_key"], "left").mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept_text string")
