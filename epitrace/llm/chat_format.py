@@ -49,7 +49,12 @@ def flattened(parts: Column) -> Column:
             out = F.when(part["kind"] == kind, visitor(part)).otherwise(out)
         return out
 
-    return F.array_join(F.transform(F.coalesce(parts, F.lit([]).cast(PARTS_TYPE)), visit), "")
+    def append(so_far: Column, new: Column) -> Column:
+        """Texts side by side can't form a control string that neither of them holds."""
+        formed = so_far.endswith("<") & new.startswith("|")
+        return F.concat(so_far, F.when(formed, "\\").otherwise(""), new)
+
+    return F.aggregate(F.transform(F.coalesce(parts, F.lit([]).cast(PARTS_TYPE)), visit), F.lit(""), append)
 
 
 def text_part(text: Column) -> Column:
