@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ngram_trie import MISSING, TrieLevel, from_code, to_code
-from .storage import stored
+from .storage import shuffles_dropped_early, stored
 
 #: Bytes of text in a block, unless one text alone has more.
 BLOCK_BYTES = 8 << 20
@@ -279,21 +279,22 @@ def score_texts(docs: DataFrame, order: int = 3, strength: float = 200.0) -> Dat
         each = answers.select(F.col("block").alias("of"), F.struct("level", "shard", "codes", "counts").alias("answer")).repartition(parts, "of")
         return blocks.join(each.groupBy("of").agg(F.collect_list("answer").alias("answers")).hint("merge"), F.col("block") == F.col("of"), "left").drop("of")
 
-    for level in range(1, order + 1):
-        known, last = totals, level == order and level > 1
+    with shuffles_dropped_early(docs.sparkSession):
+        for level in range(1, order + 1):
+            known, last = totals, level == order and level > 1
 
-        def ask(batches: Iterator[pa.RecordBatch], level=level, totals=known) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    row = batch.slice(i, 1).to_pylist()[0]
-                    for question in Positions(row, shards, strength, totals, level - 1).questions(level):
-                        yield pa.RecordBatch.from_pylist([{"block": row["block"], **question}], _schema(_QUESTION))
+            def ask(batches: Iterator[pa.RecordBatch], level=level, totals=known) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    for i in range(batch.num_rows):
+                        row = batch.slice(i, 1).to_pylist()[0]
+                        for question in Positions(row, shards, strength, totals, level - 1).questions(level):
+                            yield pa.RecordBatch.from_pylist([{"block": row["block"], **question}], _schema(_QUESTION))
 
-        questions = with_answers().mapInArrow(ask, _QUESTION)
-        found = stored(questions.groupBy("shard").applyInArrow(_answering(level, strength, last), _ANSWER), "answers")
-        if level == 1:
-            totals = tuple(found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first())
-        answers = found if answers is None else answers.unionByName(found)
+            questions = with_answers().mapInArrow(ask, _QUESTION)
+            found = stored(questions.groupBy("shard").applyInArrow(_answering(level, strength, last), _ANSWER), "answers")
+            if level == 1:
+                totals = tuple(found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first())
+            answers = found if answers is None else answers.unionByName(found)
 
     def finish(batches: Iterator[pa.RecordBatch], totals=totals) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -306,6 +307,7 @@ def score_texts(docs: DataFrame, order: int = 3, strength: float = 200.0) -> Dat
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scores = stored(with_answers().mapInArrow(finish, kinds), "text-scores")
+    with shuffles_dropped_early(docs.sparkSession):
+        scores = stored(with_answers().mapInArrow(finish, kinds), "text-scores")
     blocks.unpersist()
     return scores

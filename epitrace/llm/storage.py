@@ -8,6 +8,8 @@ what came before.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +26,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = shared_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def shuffles_dropped_early(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete shuffle files as soon as the query that wrote them ends.
+
+    Otherwise they stay until the driver collects garbage, so an iteration holds those of
+    all its rounds. A later query that still needs them computes them again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
