@@ -18,17 +18,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark import StorageLevel, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ngram_trie import MISSING, TrieLevel, from_code, to_code
-from .storage import shuffles_dropped_early, stored
+from .storage import shuffles_dropped_early, stored, stored_by
 
 #: Bytes of text in a block, unless one text alone has more.
 BLOCK_BYTES = 8 << 20
 #: Bytes of text for each shard of the model.
 SHARD_BYTES = 16 << 20
+#: Buckets that Spark allows a table to have.
+MOST_BUCKETS = 100_000
 #: Bits of a context's hash that are kept, so that texts of any size confuse few contexts.
 KEY_BITS = 50
 #: A context seen more often has its successors dealt out over several shards.
@@ -268,9 +270,9 @@ def score_texts(docs: DataFrame, order: int = 3, strength: float = 200.0) -> Dat
     training texts both scores are those of unknown words.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards, parts = 1 + size // SHARD_BYTES, 1 + size // (2 * BLOCK_BYTES)
-    # Kept where they are for all rounds: only answers travel. A lost executor's blocks are read again.
-    blocks = read_blocks(docs).repartition(parts, "block").persist(StorageLevel.DISK_ONLY)
+    shards, parts = 1 + size // SHARD_BYTES, min(1 + size // (2 * BLOCK_BYTES), MOST_BUCKETS)
+    with shuffles_dropped_early(docs.sparkSession):
+        blocks = stored_by(read_blocks(docs), "block", parts, "text-blocks")  # stay in place for all rounds: only answers travel
     answers, totals = None, None
 
     def with_answers() -> DataFrame:
@@ -308,6 +310,4 @@ def score_texts(docs: DataFrame, order: int = 3, strength: float = 200.0) -> Dat
 
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     with shuffles_dropped_early(docs.sparkSession):
-        scores = stored(with_answers().mapInArrow(finish, kinds), "text-scores")
-    blocks.unpersist()
-    return scores
+        return stored(with_answers().mapInArrow(finish, kinds), "text-scores")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import stored
+from .storage import stored, without
 
 _BYTES = 8
 _CHUNK = 1 << 19
@@ -41,15 +41,15 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and fingerprint (a signed long) of every row."""
+    """doc_id, text_key (the text's xxhash64) and fingerprint (a signed long) of every row."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = [fingerprint(text, shingle_words) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(prints, np.int64)})
+            yield batch[["doc_id", "text_key"]].assign(fingerprint=np.array(prints, np.int64))
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInPandas(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInPandas(run, "doc_id long, text_key long, fingerprint long")
 
 
 def _position_sets(shared: int) -> list[tuple[int, ...]]:
@@ -150,8 +150,9 @@ def close_links(prints: DataFrame, max_bits: int, block: int = 4096) -> DataFram
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id that chains of
-    fingerprints within `max_bits` bits reach, for every row.
+    """doc_id, fingerprint (16 hex digits), component_id, the smallest doc_id that chains of
+    fingerprints within `max_bits` bits reach, text_key (the text's xxhash64) and component, which
+    tells components apart even where ids repeat, for every row.
 
     Null and empty texts have fingerprint 0 and link like any other. Equal fingerprints are
     one node of the graph, so copies cost one row each. An empty table gives an empty result.
@@ -164,14 +165,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     )
     classes = stored(classes, "fingerprint-classes")
     smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stored(classes.join(smallest, "component").select("fingerprint", "component_id"), "named-classes")
+    named = stored(classes.join(smallest, "component").select("fingerprint", "component_id", "component"), "named-classes")
     return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_key", "component"
     )
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of `docs` without near-duplicates: the smallest doc_id of each component stays."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    dropped = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` without near-duplicates: the smallest doc_id of each component stays.
+
+    Of several close texts under that id, one stays. Rows go by id and text, so texts of other
+    components under the same id stay, as do rows without an id.
+    """
+    found = stored(near_duplicates(docs, shingle_words, max_bits).drop("fingerprint"), "near-duplicates")
+    first = found.where("doc_id = component_id")
+    repeated = first.groupBy("doc_id", "component").agg(F.min("text_key").alias("stays"), F.max("text_key").alias("other")).where("stays <> other")
+    also = first.join(repeated, ["doc_id", "component"]).where("text_key <> stays")
+    return without(docs, found.where("doc_id <> component_id").unionByName(also, allowMissingColumns=True).select("doc_id", "text_key"))

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -28,6 +29,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stored_by(df: DataFrame, key: str, parts: int, name: str) -> DataFrame:
+    """Write `df` in `parts` buckets of `key` and return the stored table, which joins by `key` without a shuffle."""
+    spark, folder = df.sparkSession, shared_folder(df.sparkSession, name)
+    table = folder.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(parts, key).write.bucketBy(parts, key).option("path", folder).saveAsTable(table)
+    return spark.table(table)
+
+
 @contextmanager
 def shuffles_dropped_early(spark: SparkSession) -> Iterator[None]:
     """Let Spark delete shuffle files as soon as the query that wrote them ends.
@@ -42,3 +51,12 @@ def shuffles_dropped_early(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of `docs` whose id and text aren't in `dropped` (doc_id, text_key: the text's xxhash64).
+
+    Other texts under a dropped id stay.
+    """
+    same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_key"])
+    return docs.join(dropped, same, "left_anti")
