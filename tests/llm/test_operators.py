@@ -9,6 +9,7 @@ import os
 import random
 import re
 import tempfile
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -181,6 +182,30 @@ def test_reworded_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(100, 0), (101, 1)}
 
 
+def test_latent_vectors_come_from_every_document(spark):
+    # Made-up texts: each of the 3,500 documents has a word of its own.
+    docs = spark.range(3500).selectExpr("id AS doc_id", "concat('w', id, ' common words of all') AS text")
+    latent = decontamination.fit_latent(docs)
+    own = [crc32(f"w{i}".encode()) % len(latent.idf) for i in range(3500)]
+    assert (np.linalg.norm(latent.vectors[own], axis=1) > 0).all()
+
+
+def test_latent_vectors_equal_a_plain_decomposition(spark):
+    # Made-up texts of 20 kinds: fewer than the random columns, so the decomposition is exact.
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices([f"v{i}" for i in range(80)], k=16)) for _ in range(20)]
+    texts = [text for i, text in enumerate(texts) for _ in range(5 + i)]
+    latent = decontamination.fit_latent(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    numbers = np.array([[crc32(w.encode()) % len(latent.idf) for w in text.split()] for text in texts])
+    passages = np.zeros((len(texts), len(latent.idf)))
+    np.add.at(passages, (np.arange(len(texts))[:, None], numbers), latent.idf[numbers])
+    passages /= np.sqrt((latent.idf[numbers] ** 2).sum(axis=1, keepdims=True))
+    used = np.unique(numbers)
+    values, vectors = np.linalg.eigh(passages[:, used].T @ passages[:, used])
+    plain = latent.idf[used, None] * vectors[:, -20:] / np.sqrt(values[-20:])
+    assert np.allclose(latent.vectors[used] @ latent.vectors[used].T, plain @ plain.T, rtol=0.01, atol=1e-3)
+
+
 def test_license_notices_are_named(spark):
     docs = [(i, "\n".join(_words(25, 10 * i + k) for k in range(4))) for i in range(40)]
     docs += [(100, f"{_words(20, 7)}\nReleased under the MIT License."), (101, "All rights reserved."), (102, None), (103, "")]
