@@ -85,6 +85,17 @@ def test_index_date_stream_restarts_and_takes_late_rows(spark, split_root):
     assert cases.agg(F.sum("new_patients")).first()[0] == final.count()
 
 
+def test_small_files_share_a_batch(spark):
+    root, pieces = _split_folder(data_dir("sf0.001"), 5)
+    for i in range(5):
+        _add_piece(root, pieces, i)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run_index_date_stream(spark, root, out)
+    batches = os.listdir(os.path.join(out, "_progress", "index_date", "commits"))
+    assert [b for b in batches if b.isdigit()] == ["0"]
+    assert _rows(read_index_table(spark, out)) == _rows(jobs.index_date(spark, root))
+
+
 def test_failed_batch_loses_no_row(spark):
     # Made-up rows: the second batch breaks off halfway and is written again.
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
