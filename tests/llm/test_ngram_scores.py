@@ -94,3 +94,14 @@ def test_repeated_ids_and_empty_tables(spark):
     assert ngram_scores.score_texts(spark.createDataFrame([], SCHEMA)).count() == 0
     only = ngram_scores.score_texts(spark.createDataFrame([(1, "a", True, "x")], SCHEMA)).first()
     assert (only.n_known, only.train_tokens, only.score) == (0, 0, 0.0)
+
+
+def test_frequent_words_get_small_numbers():
+    hashes, times = np.array([5, 8, 13], np.uint64), np.array([1, 7, 2])
+
+    def question(block: int, at: list[int]) -> dict:
+        parts = {"contexts": np.diff(hashes[at], prepend=np.uint64(0)), "followers": np.ones(len(at), np.int64), "counts": times[at]}
+        return {"shard": 0, "block": block, **{name: ngram_scores.packed(part) for name, part in parts.items()}}
+
+    answers = ngram_scores.answer_shard(1, 1.0, False, [question(0, [0, 1, 2]), question(1, [1, 2])])
+    assert [ngram_scores.unpacked(a["codes"], np.uint32).tolist() for a in answers] == [[2, 0, 1], [0, 1]]
