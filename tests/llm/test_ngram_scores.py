@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -105,3 +106,24 @@ def test_frequent_words_get_small_numbers():
 
     answers = ngram_scores.answer_shard(1, 1.0, False, [question(0, [0, 1, 2]), question(1, [1, 2])])
     assert [ngram_scores.unpacked(a["codes"], np.uint32).tolist() for a in answers] == [[2, 0, 1], [0, 1]]
+
+
+def test_a_block_takes_little_memory_for_each_token():
+    """Counts of all n-grams are answered as 1 and no probability is known."""
+    rng, tokens, vocabulary = np.random.default_rng(3), 400_000, 20_000
+    hashes = rng.integers(1, 2**63, vocabulary, np.uint64)
+    ids = rng.integers(1, vocabulary, tokens).astype(np.int32)
+    ids[999::1000] = 0
+    parts = {"lengths": np.full(tokens // 1000, 1000), "tokens": ids, "words": hashes}
+    row = {"held_out": [False] * (tokens // 1000), **{name: ngram_scores.packed(part) for name, part in parts.items()}}
+    ones = ngram_scores.packed(np.ones(vocabulary, np.int64))
+    row["answers_1"] = [{"level": 1, "shard": 0, "codes": ngram_scores.packed(np.arange(vocabulary, dtype=np.uint32)), "counts": ones}]
+    asked = sum(len(ngram_scores.unpacked(q["words"], np.uint32)) for q in ngram_scores.Positions(row, 1, 20.0, (tokens, vocabulary), 1).questions(2))
+    nothing = ngram_scores.packed(np.full(asked, MISSING))
+    row["answers_2"] = [{"level": 2, "shard": 0, "codes": nothing, "counts": ngram_scores.packed(np.ones(asked, np.int64))}]
+    tracemalloc.start()
+    try:
+        ngram_scores.Positions(row, 1, 20.0, (tokens, vocabulary), 2)
+        assert tracemalloc.get_traced_memory()[1] < 105 * tokens
+    finally:
+        tracemalloc.stop()
