@@ -127,3 +127,24 @@ def test_a_block_takes_little_memory_for_each_token():
         assert tracemalloc.get_traced_memory()[1] < 105 * tokens
     finally:
         tracemalloc.stop()
+
+
+def test_a_shard_takes_little_memory_for_each_ngram():
+    """Made-up questions of four blocks, with few n-grams in common."""
+    rng, each = np.random.default_rng(4), 100_000
+
+    def question(block: int) -> dict:
+        contexts, times = np.unique(rng.integers(0, 4 * each, each), return_counts=True)
+        parts = {
+            "contexts": np.diff(contexts.astype(np.uint64), prepend=np.uint64(0)), "seen": np.full(len(contexts), 9), "followers": times,
+            "words": rng.integers(0, 9999, each).astype(np.uint32), "counts": np.ones(each, np.int64), "shorter": np.full(each, 9000, np.uint16),
+        }
+        return {"shard": 0, "block": block, **{name: ngram_scores.packed(part) for name, part in parts.items()}}
+
+    questions = [question(block) for block in range(4)]
+    tracemalloc.start()
+    try:
+        assert sum(len(ngram_scores.unpacked(a["codes"], np.uint16)) for a in ngram_scores.answer_shard(3, 20.0, False, questions)) == 4 * each
+        assert tracemalloc.get_traced_memory()[1] < 80 * 4 * each
+    finally:
+        tracemalloc.stop()
